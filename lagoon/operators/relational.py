@@ -22,6 +22,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lagoon.session import cut_lineage
+
 OrderSpec = Sequence[Column | str]
 
 
@@ -193,21 +195,23 @@ def aggregate_by_period(df: DataFrame, date: str, unit: str, aggs: Sequence[Colu
 def global_rank(df: DataFrame, order: OrderSpec, name: str = "rank", dtype: str = "int") -> DataFrame:
     """Number rows 1..N in ``order`` without moving them into one partition.
 
-    The frame is range-partitioned and sorted by ``order``; each row gets its
-    position inside its partition, and a table with one row per partition
-    (hence bounded by the partition count, safe to broadcast) supplies the
-    number of rows in all earlier partitions. Both branches read the same
-    shuffle, which Spark reuses.
+    The frame is range-partitioned and sorted by ``order``, and every row
+    gets ``monotonically_increasing_id`` (partition index << 33 | position in
+    partition). That sorted, tagged frame is checkpointed to the shared
+    checkpoint folder so both uses below see the very same partitions even
+    if adaptive execution or a lost executor would split them differently
+    on recomputation. A table with one row per partition (so bounded by the
+    partition count and safe to broadcast) then gives the number of rows in
+    all earlier partitions.
     """
     cols = df.columns
-    ranked = df.orderBy(*_cols(order)).select(
-        "*", F.spark_partition_id().alias("_p"), F.monotonically_increasing_id().alias("_m")
-    )
-    sizes = ranked.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
+    tagged = cut_lineage(df.orderBy(*_cols(order)).select("*", F.monotonically_increasing_id().alias("_m")))
+    tagged = tagged.withColumn("_p", F.shiftright(F.col("_m"), 33))
+    sizes = tagged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"), F.min("_m").alias("_m0"))
     before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_p", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     pos = (F.col("_off") + F.col("_m") - F.col("_m0") + 1).cast(dtype)
-    return ranked.join(F.broadcast(offsets), "_p").select(pos.alias(name), *cols)
+    return tagged.join(F.broadcast(offsets), "_p").select(pos.alias(name), *cols)
 
 
 def top_k(df: DataFrame, order: OrderSpec, k: int, name: str | None = "rank", dtype: str = "int") -> DataFrame:
