@@ -258,14 +258,14 @@ def decimal_text(c: str | Column, null_text: str = "null") -> Column:
 
 def parse_dates(c: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date; unreadable or impossible dates give NULL."""
-    return F.try_to_date(col(c), F.lit(fmt))
+    return F.try_to_date(col(c), fmt)
 
 
 def repair_compact_date(c: str | Column) -> Column:
     """Read ``yyyyMMdd`` or ``yyyy-MM-dd`` text as a date; anything else is NULL."""
     return (
-        F.when(col(c).rlike(r"^\d{8}$"), F.try_to_date(col(c), F.lit("yyyyMMdd")))
-        .when(col(c).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col(c), F.lit("yyyy-MM-dd")))
+        F.when(col(c).rlike(r"^\d{8}$"), F.try_to_date(col(c), "yyyyMMdd"))
+        .when(col(c).rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(col(c), "yyyy-MM-dd"))
     )
 
 

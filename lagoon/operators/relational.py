@@ -110,16 +110,9 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def dedupe_by_key(df: DataFrame, key: str, order: OrderSpec, drop_empty_keys: bool = True) -> DataFrame:
-    """Keep the first row per key in ``order``; optionally drop NULL and zero keys.
-
-    Implemented as an aggregate (``min_by`` over the ordering struct) so a key
-    with very many rows is reduced map-side before the shuffle.
-    """
+    """Keep the first row per key in ``order``; optionally drop NULL and zero keys."""
     src = df.filter(F.col(key).isNotNull() & (F.col(key) != 0)) if drop_empty_keys else df
-    others = [c for c in df.columns if c != key]
-    ordering = F.struct(*_cols(order))
-    picked = src.groupBy(key).agg(F.min_by(F.struct(*others), ordering).alias("_r"))
-    return picked.select(key, *[F.col("_r").getField(c).alias(c) for c in others])
+    return best_per_group(src, [key], order)
 
 
 def count_distinct_by(df: DataFrame, keys: Sequence[str], c: Sequence[str] | str, name: str) -> DataFrame:
@@ -249,12 +242,10 @@ def top_n_per_group(
 def best_per_group(df: DataFrame, keys: Sequence[str], order: OrderSpec) -> DataFrame:
     """One row per group: the first in ``order``.
 
-    ``min_by`` over a struct of all other columns aggregates partially on the
-    map side, so skewed groups do not pile up in one task.
+    Planned as ``row_number() = 1`` with a partial group limit on the map
+    side, so a hot group sends one row per map task through the shuffle.
     """
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.struct(*_cols(order))).alias("_r"))
-    return picked.select(*keys, *[F.col("_r").getField(c).alias(c) for c in others])
+    return top_n_per_group(df, keys, order, 1, name=None)
 
 
 def sort_rows(df: DataFrame, order: OrderSpec) -> DataFrame:
