@@ -229,3 +229,106 @@ def film_vote_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_rating_median_by_genre_job(spark: SparkSession, root: str) -> DataFrame:
     return approx_rating_median_by_genre(_star(spark, root)["rating_fact"])
+
+
+# --------------------------------------------------------- reference SQL
+
+def _dashboard_sql() -> dict[str, str]:
+    from lagoon.plans.film.refined import STAR_SQL as S
+
+    fact, bridge, film = S["rating_fact"], S["film_keyword_bridge"], S["film_dim"]
+    names = f"SELECT genre_id, min(genre) AS genre FROM ({S['genre_dim']}) GROUP BY genre_id"
+    film_wars = f"""
+SELECT DISTINCT film_id, lower(trim(keyword, ' ')) AS war FROM ({bridge})
+WHERE regexp_matches(lower(trim(keyword, ' ')), '(^|\\s)wars?$') AND film_id IN (SELECT film_id FROM ({fact}) WHERE source = 'api')
+"""
+    top_wars = f"""
+SELECT war, row_number() OVER (ORDER BY n DESC, war) AS war_rank
+FROM (SELECT war, count(*) AS n FROM ({film_wars}) GROUP BY war) QUALIFY war_rank <= 15
+"""
+    out = {}
+    out["popular_franchises"] = f"""
+WITH p AS (
+  SELECT genre_id, franchise_id, count(DISTINCT film_id) AS films, avg(popularity) AS mean_popularity
+  FROM ({fact}) WHERE source = 'api' AND franchise_id IS NOT NULL GROUP BY 1, 2
+), r AS (SELECT *, row_number() OVER (PARTITION BY genre_id ORDER BY mean_popularity DESC NULLS LAST, franchise_id) AS rank FROM p)
+SELECT r.genre_id, g.genre, CAST(r.rank AS INTEGER) AS rank, r.franchise_id, fr.franchise, r.mean_popularity, r.films
+FROM r LEFT JOIN (SELECT franchise_id, min(franchise) AS franchise FROM ({S['franchise_dim']}) GROUP BY 1) fr USING (franchise_id)
+LEFT JOIN ({names}) g USING (genre_id) WHERE r.rank <= 15
+"""
+    out["wars_depicted_by_year"] = f"""
+WITH y AS (SELECT DISTINCT film_id, CAST(year(release_date) AS INTEGER) AS release_year FROM ({fact}) WHERE source = 'api')
+SELECT war, CAST(war_rank AS INTEGER) AS war_rank, release_year, count(*) AS films
+FROM ({film_wars}) JOIN ({top_wars}) USING (war) JOIN y USING (film_id)
+WHERE release_year IS NOT NULL GROUP BY war, war_rank, release_year
+"""
+    out["best_films_of_top_war"] = f"""
+WITH w AS (SELECT fw.film_id, fw.war FROM ({film_wars}) fw JOIN ({top_wars}) t USING (war) WHERE t.war_rank = 1),
+s AS (SELECT DISTINCT film_id, rating, votes FROM ({fact}) WHERE source = 'api'),
+r AS (SELECT w.war, w.film_id, s.rating, s.votes FROM w JOIN s USING (film_id) WHERE s.votes > 300 AND s.rating IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY rating DESC, votes DESC, film_id) AS INTEGER) AS rank, war, film_id, d.title, rating, votes
+FROM r LEFT JOIN (SELECT film_id, title FROM ({film}) WHERE source = 'api') d USING (film_id)
+"""
+    out["crime_films_by_war_period"] = f"""
+WITH p AS (
+  SELECT DISTINCT source, film_id, CAST(year(release_date) AS INTEGER) AS release_year, rating
+  FROM ({fact}) WHERE genre_id = 80 AND release_date IS NOT NULL
+)
+SELECT release_year,
+       CASE WHEN release_year BETWEEN 1914 AND 1918 THEN 'World War I' WHEN release_year BETWEEN 1939 AND 1945 THEN 'World War II'
+            WHEN release_year BETWEEN 1950 AND 1953 THEN 'Korean War' WHEN release_year BETWEEN 1955 AND 1975 THEN 'Vietnam War'
+            WHEN release_year BETWEEN 1990 AND 1991 THEN 'Gulf War' ELSE 'No war' END AS period,
+       count(*) AS films, avg(rating) AS mean_rating
+FROM p GROUP BY release_year
+"""
+    out["crime_themes"] = f"""
+WITH w AS (
+  SELECT DISTINCT film_id, lower(trim(keyword, ' ')) AS keyword FROM ({bridge})
+  WHERE film_id IN (SELECT film_id FROM ({fact}) WHERE source = 'api' AND genre_id = 80)
+), c AS (SELECT keyword, count(*) AS films FROM w WHERE keyword NOT IN ('based on novel or book', 'film noir') GROUP BY keyword)
+SELECT CAST(row_number() OVER (ORDER BY films DESC, keyword) AS INTEGER) AS rank, keyword, films FROM c
+"""
+    out["popularity_by_decade"] = f"""
+SELECT d.decade, f.genre_id, g.genre, count(DISTINCT (f.source, f.film_id)) AS films, avg(f.popularity) AS mean_popularity,
+       avg(f.votes) AS mean_votes
+FROM ({fact}) f JOIN ({S['release_date_dim']}) d USING (release_date) LEFT JOIN ({names}) g USING (genre_id)
+GROUP BY d.decade, f.genre_id, g.genre
+"""
+    out["film_count"] = f"""
+WITH p AS (SELECT DISTINCT source, film_id FROM ({fact}))
+SELECT count(*) AS films, count(*) FILTER (WHERE source = 'api') AS api_films, count(*) FILTER (WHERE source = 'csv') AS csv_films FROM p
+"""
+    out["genre_share"] = f"""
+WITH p AS (SELECT genre_id, count(DISTINCT (source, film_id)) AS films FROM ({fact}) GROUP BY genre_id),
+t AS (SELECT count(*) AS total FROM (SELECT DISTINCT source, film_id FROM ({fact})))
+SELECT p.genre_id, g.genre, p.films, p.films / t.total AS share FROM p, t LEFT JOIN ({names}) g ON g.genre_id = p.genre_id
+"""
+    out["best_film_per_genre"] = f"""
+WITH r AS (
+  SELECT genre_id, source, film_id, rating, votes,
+         row_number() OVER (PARTITION BY genre_id ORDER BY rating DESC, votes DESC, source, film_id) AS k
+  FROM ({fact}) WHERE votes > 300 AND rating IS NOT NULL
+)
+SELECT r.genre_id, g.genre, r.source, r.film_id, d.title, r.rating, r.votes
+FROM r LEFT JOIN ({film}) d USING (source, film_id) LEFT JOIN ({names}) g USING (genre_id) WHERE k = 1
+"""
+    out["film_vote_summary"] = f"""
+WITH p AS (SELECT DISTINCT source, film_id, rating FROM ({fact}) WHERE rating IS NOT NULL)
+SELECT source, count(*) AS films, avg(rating) AS mean_rating, quantile_cont(rating, 0.5) AS median_rating,
+       min(rating) AS min_rating, max(rating) AS max_rating
+FROM p GROUP BY source
+"""
+    return out
+
+
+DASHBOARD_SQL = _dashboard_sql()
+POPULAR_FRANCHISES_SQL = DASHBOARD_SQL["popular_franchises"]
+WARS_DEPICTED_BY_YEAR_SQL = DASHBOARD_SQL["wars_depicted_by_year"]
+BEST_FILMS_OF_TOP_WAR_SQL = DASHBOARD_SQL["best_films_of_top_war"]
+CRIME_FILMS_BY_WAR_PERIOD_SQL = DASHBOARD_SQL["crime_films_by_war_period"]
+CRIME_THEMES_SQL = DASHBOARD_SQL["crime_themes"]
+POPULARITY_BY_DECADE_SQL = DASHBOARD_SQL["popularity_by_decade"]
+FILM_COUNT_SQL = DASHBOARD_SQL["film_count"]
+GENRE_SHARE_SQL = DASHBOARD_SQL["genre_share"]
+BEST_FILM_PER_GENRE_SQL = DASHBOARD_SQL["best_film_per_genre"]
+FILM_VOTE_SUMMARY_SQL = DASHBOARD_SQL["film_vote_summary"]

@@ -38,12 +38,12 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, dict):
-        return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
+        return tuple(sorted(((_norm(k), _norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
