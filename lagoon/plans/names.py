@@ -227,9 +227,10 @@ _H = "CAST(('0x' || substring(md5('40:{c}:' || CAST(person_id AS VARCHAR)), 1, 8
 SAMPLE_PEOPLE_SQL = f"""
 WITH pool AS (
   SELECT row_number() OVER (ORDER BY nome) - 1 AS idx, nome FROM (SELECT DISTINCT nome FROM nomes WHERE nome IS NOT NULL)
-), n AS (SELECT count(*) AS size FROM pool),
-p AS (SELECT range AS person_id FROM range(10000000))
-SELECT p.person_id, pool.nome FROM p, n JOIN pool ON pool.idx = {_H.format(c='nome')} % n.size
+), p AS (
+  SELECT range AS person_id, {_H.format(c='nome')} % (SELECT count(*) FROM pool) AS idx FROM range(10000000)
+)
+SELECT p.person_id, pool.nome FROM p JOIN pool USING (idx)
 """
 
 ENRICH_PEOPLE_SQL = f"""
