@@ -290,6 +290,11 @@ def round_half_up(c: str | Column, scale: int) -> Column:
     return F.round(col(c), scale)
 
 
+def round_measures(df: DataFrame, scales: Mapping[str, int]) -> DataFrame:
+    """Round decimal measures half up to the given number of places."""
+    return df.withColumns({c: F.round(F.col(c), s) for c, s in scales.items()})
+
+
 def exact_mean(sum_col: Column, count_col: Column, scale: int) -> Column:
     """Mean = sum / count rounded half up to ``scale`` places, exactly.
 

@@ -91,6 +91,14 @@ def best_k(c: str | Column, k: int = 3) -> Column:
     return F.slice(F.sort_array(_c(c), asc=False), 1, k)
 
 
+def best_k_mean(c: str | Column, k: int = 3, scale: int = 2) -> Column:
+    """Mean of the ``k`` largest elements, rounded half up exactly; NULL if empty."""
+    from lagoon.functions.cleaning import exact_mean
+
+    top = best_k(c, k)
+    return exact_mean(array_sum(top), F.size(top), scale)
+
+
 def array_sum(c: str | Column, zero: Column | None = None) -> Column:
     z = zero if zero is not None else F.lit(0).cast("bigint")
     return F.aggregate(_c(c), z, lambda acc, x: acc + x)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagoon.functions.cleaning import exact_mean
-from lagoon.functions.nested import array_sum, best_k, distinct_map_values, order_arrays, split_arrays, sum_delimited, transform_arrays
+from lagoon.functions.nested import best_k_mean, distinct_map_values, order_arrays, split_arrays, sum_delimited, transform_arrays
 from lagoon.session import read_table
 
 
@@ -26,14 +25,13 @@ def order_quantity_arrays(lines: DataFrame) -> DataFrame:
     """Odd squares, distinct descending, thirds, best-three mean, delimited sum."""
     b = order_baskets(lines)
     q = F.col("quantities")
-    top3 = best_k(q, 3)
     return b.select(
         "l_orderkey",
         q.alias("quantities"),
         transform_arrays(q, lambda x: x % 2 != 0, lambda x: x * x).alias("odd_squares"),
         order_arrays(q, ascending=False, distinct=True).alias("distinct_desc"),
         split_arrays(q, 3).alias("thirds"),
-        exact_mean(array_sum(top3), F.size(top3), 2).cast("decimal(20,2)").alias("best3_mean"),
+        best_k_mean(q, 3, 2).cast("decimal(20,2)").alias("best3_mean"),
         sum_delimited(F.array_join(q, ","), ",").alias("delimited_sum"),
     )
 

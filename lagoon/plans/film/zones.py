@@ -20,15 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lagoon.plans.film.schemas import FILM_CSV_COLUMNS, MOVIE, MOVIE_FIELDS, TRUSTED_MOVIE, TRUSTED_MOVIE_COLUMNS
+from lagoon.sources.lake import raw_folder
 from lagoon.sources.readers import add_file_lineage, scan_csv_recursive, scan_files
 from lagoon.sources.writers import write_csv, write_parquet, write_parquet_partitioned
 
 
-def raw_folder(root: str, origin: str, fmt: str, dataset: str, day: dt.date) -> str:
-    """The dated raw folder for one ingestion day."""
-    return f"{root.rstrip('/')}/raw/{origin}/{fmt}/{dataset}/{day:%Y/%m/%d}"
-
-
 # ------------------------------------------------------------ CSV source
 
 def land_film_csv(credits: DataFrame, root: str, day: dt.date) -> str:

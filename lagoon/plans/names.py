@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from lagoon.functions.cleaning import label_ranges
-from lagoon.functions.draws import assign_random_category, assign_random_int, draw_hash
+from lagoon.functions.draws import assign_random_category, assign_random_int
 from lagoon.operators.relational import best_per_group, global_rank, top_k, top_n_per_group
+from lagoon.operators.sampling import sample_from_pool
 from lagoon.session import read_table, work_folder
 from lagoon.sources.writers import write_json_partitioned, write_parquet
 
@@ -98,25 +99,9 @@ def top_names_per_decade(names: DataFrame, since: int = 1950, n: int = 3) -> Dat
 
 # -------------------------------------------------------------- people
 
-def name_pool(names: DataFrame) -> DataFrame:
-    """Distinct non-null names numbered from 0 in code-point order."""
-    pool = names.select("nome").filter(F.col("nome").isNotNull()).distinct()
-    return global_rank(pool, [F.col("nome").asc()], "_idx", "bigint").select(
-        (F.col("_idx") - 1).alias("idx"), "nome"
-    )
-
-
 def sample_people(spark: SparkSession, names: DataFrame, n: int = 10_000_000, seed: int = 40) -> DataFrame:
-    """``n`` persons, each with a name drawn with replacement from the pool.
-
-    The pool size is a one-row aggregate; persons are joined to the pool on
-    the drawn index (an equi-join Spark plans by size).
-    """
-    pool = name_pool(names)
-    size = pool.agg(F.count(F.lit(1)).alias("_size"))
-    people = spark.range(n).withColumnRenamed("id", "person_id").crossJoin(F.broadcast(size))
-    people = people.select("person_id", F.pmod(draw_hash(seed, "nome", "person_id"), F.col("_size")).alias("idx"))
-    return people.join(pool, "idx").select("person_id", "nome")
+    """``n`` persons, each with a first name drawn with replacement from the known names."""
+    return sample_from_pool(spark, names, "nome", n, seed, key="person_id")
 
 
 def enrich_people(people: DataFrame, seed: int = 40) -> DataFrame:

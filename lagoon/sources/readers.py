@@ -70,6 +70,23 @@ def scan_json_documents(spark: SparkSession, path: str, schema: StructType) -> D
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
+def scan_json_arrays(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Files below ``root`` that each hold a JSON array; one row per element.
+
+    Spark's JSON reader accepts a top-level array and yields its elements.
+    Records that cannot be parsed keep their text in ``_corrupt_record``
+    instead of being dropped.
+    """
+    with_corrupt = StructType(schema.fields + [StructField("_corrupt_record", StringType())])
+    return (
+        spark.read.schema(with_corrupt)
+        .option("recursiveFileLookup", True)
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(root)
+    )
+
+
 def scan_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """Whole files below ``root`` as (file_path relative to ``root``, body).
 
