@@ -33,6 +33,16 @@ def _cols(order: OrderSpec) -> list[Column]:
 
 # ------------------------------------------------------------------- joins
 
+def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (a global aggregate) to every row.
+
+    Each column becomes a scalar subquery: Spark computes the aggregate
+    once and inlines its value, so there is no join, no Cartesian product
+    and nothing but one value moves to the rows.
+    """
+    return df.withColumns({c: scalars.select(c).scalar() for c in scalars.columns})
+
+
 def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 
@@ -68,7 +78,7 @@ def above_mean(df: DataFrame, c: str, order: OrderSpec | None = None) -> DataFra
     The mean is a one-row aggregate, so broadcasting it is bounded.
     """
     mean = df.agg(F.avg(c).alias("_mean"))
-    out = df.crossJoin(F.broadcast(mean)).filter(F.col(c) > F.col("_mean")).drop("_mean")
+    out = with_scalars(df, mean).filter(F.col(c) > F.col("_mean")).drop("_mean")
     return out.orderBy(*_cols(order)) if order else out
 
 
@@ -133,7 +143,7 @@ def summary_stats(df: DataFrame, c: str, keys: Sequence[str] = ()) -> DataFrame:
     med = exact_median_by(base, list(keys), c)
     if keys:
         return stats.join(med, list(keys), "left")
-    return stats.crossJoin(F.broadcast(med))
+    return with_scalars(stats, med)
 
 
 def signed_balance(df: DataFrame, keys: Sequence[str], amount: str, kind: str, debit: str = "D") -> DataFrame:
@@ -302,7 +312,7 @@ def exact_median_by(df: DataFrame, keys: Sequence[str], c: str, name: str = "med
         joined = ranked.join(bounds, list(keys))
     else:
         bounds = ranked.agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-        joined = ranked.crossJoin(F.broadcast(bounds))
+        joined = with_scalars(ranked, bounds)
     lo = F.col("_start") + F.floor((F.col("_n") - 1) / 2)
     hi = F.col("_start") + F.floor(F.col("_n") / 2)
     mids = joined.filter((F.col("_pos") == lo) | (F.col("_pos") == hi))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.draws import draw_hash
-from lagoon.operators.relational import global_rank
+from lagoon.operators.relational import global_rank, with_scalars
 
 
 def sample_from_pool(spark: SparkSession, pool: DataFrame, value: str, n: int, seed: int, key: str = "row_id") -> DataFrame:
@@ -22,6 +22,6 @@ def sample_from_pool(spark: SparkSession, pool: DataFrame, value: str, n: int, s
     entries = pool.select(value).filter(F.col(value).isNotNull()).distinct()
     numbered = global_rank(entries, [F.col(value).asc()], "_idx", "bigint").select((F.col("_idx") - 1).alias("_idx"), value)
     size = numbered.agg(F.count(F.lit(1)).alias("_size"))
-    rows = spark.range(n).withColumnRenamed("id", key).crossJoin(F.broadcast(size))
+    rows = with_scalars(spark.range(n).withColumnRenamed("id", key), size)
     rows = rows.select(key, F.pmod(draw_hash(seed, value, key), F.col("_size")).alias("_idx"))
     return rows.join(numbered, "_idx").select(key, value)

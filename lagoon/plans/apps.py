@@ -12,7 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import exact_mean
-from lagoon.operators.relational import arg_extreme, duplicate_rows, global_rank, top_k, top_k_entities, top_n_with_other
+from lagoon.operators.relational import (
+    arg_extreme,
+    duplicate_rows,
+    global_rank,
+    top_k,
+    top_k_entities,
+    top_n_with_other,
+    with_scalars,
+)
 from lagoon.session import read_table, work_folder
 from lagoon.sources.writers import write_parquet
 
@@ -79,7 +87,7 @@ def app_category_share(apps: DataFrame, n: int = 5) -> DataFrame:
     counts = apps.groupBy("category").agg(F.count(F.lit(1)).alias("apps"))
     folded = top_n_with_other(counts, "category", "apps", n, "Others")
     total = apps.agg(F.count(F.lit(1)).alias("_total"))
-    return folded.crossJoin(F.broadcast(total)).select(
+    return with_scalars(folded, total).select(
         "category",
         F.col("apps").cast("bigint").alias("apps"),
         exact_mean(F.col("apps") * 100, F.col("_total"), 1).cast("decimal(5,1)").alias("percent"),
@@ -126,7 +134,7 @@ def apps_above_mean_price(apps: DataFrame) -> DataFrame:
     above = (
         priced.select("app", "price")
         .distinct()
-        .crossJoin(F.broadcast(stats))
+        .transform(lambda d: with_scalars(d, stats))
         .filter(F.col("price") * F.col("_n") > F.col("_s"))
         .select("app", "price")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import label_ranges
-from lagoon.operators.relational import approx_median_by, exact_median_by, global_rank, top_k, top_n_per_group
+from lagoon.operators.relational import approx_median_by, exact_median_by, global_rank, top_k, top_n_per_group, with_scalars
 
 # War periods by release year, closed ranges, first match wins.
 WAR_PERIODS = [
@@ -130,7 +130,7 @@ def film_count(fact: DataFrame) -> DataFrame:
 def genre_share(fact: DataFrame, genres: DataFrame) -> DataFrame:
     per = fact.groupBy("genre_id").agg(F.count_distinct("source", "film_id").alias("films"))
     total = film_count(fact).select(F.col("films").alias("_total"))
-    out = per.crossJoin(F.broadcast(total)).join(genre_names(genres), "genre_id", "left")
+    out = with_scalars(per, total).join(genre_names(genres), "genre_id", "left")
     return out.select("genre_id", "genre", "films", (F.col("films") / F.col("_total")).alias("share"))
 
 
