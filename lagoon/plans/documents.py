@@ -18,6 +18,9 @@ from lagoon.session import read_table
 
 WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
+# Characters that are neither letters, digits nor white space.
+NOT_WORD_CHAR = r"[^\p{L}\p{Nd}\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
 
 def tokens(text: F.Column) -> F.Column:
     """Lower-cased white-space tokens, empty tokens dropped."""
@@ -36,11 +39,18 @@ def word_count(docs: DataFrame) -> DataFrame:
 
 
 def profile_text(docs: DataFrame) -> DataFrame:
-    """ASCII vowel count and sorted distinct palindromic words per document."""
+    """ASCII vowel count and sorted distinct palindromic words per document.
+
+    Words are the white-space tokens of the lower-cased text with every
+    character that is neither a letter nor a digit removed. Removing those
+    characters from the whole text in one pass (white space excepted) and
+    then splitting gives the same words as cleaning token by token.
+    """
     text = F.col("text")
     vowels = F.coalesce(F.regexp_count(text, F.lit("[aeiouAEIOU]")), F.lit(0)).cast("bigint")
-    cleaned = F.transform(tokens(text), lambda t: F.regexp_replace(t, r"[^\p{L}\p{Nd}]", ""))
-    pal = F.filter(cleaned, lambda w: (F.length(w) >= 2) & (w == F.reverse(w)))
+    kept = F.regexp_replace(F.lower(text), NOT_WORD_CHAR, "")
+    words = F.split(kept, WHITE_SPACE)
+    pal = F.filter(words, lambda w: (F.length(w) >= 2) & (w == F.reverse(w)))
     pal = F.coalesce(F.array_sort(F.array_distinct(pal)), F.array().cast("array<string>"))
     return docs.select("doc_id", vowels.alias("vowels"), F.size(pal).alias("palindrome_count"), pal.alias("palindromes"))
 
@@ -52,12 +62,16 @@ def largest_even_values(docs: DataFrame, k: int = 5) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "documents")
+
+
 def word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return word_count(read_table(spark, root, "documents"))
+    return word_count(_documents(spark, root))
 
 
 def profile_text_job(spark: SparkSession, root: str) -> DataFrame:
-    return profile_text(read_table(spark, root, "documents"))
+    return profile_text(_documents(spark, root))
 
 
 def largest_even_values_job(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,9 @@ from lagoon.sources.writers import write_parquet
 
 KEPT_GENRES = [CRIME, WAR]
 
+# Film-level columns of the CSV dump (repeated on every credit line of a film).
+FILM_FIELDS = ["id", "tituloPincipal", "tituloOriginal", "anoLancamento", "tempoMinutos", "genero", "notaMedia", "numeroVotos"]
+
 FACT_COLUMNS = [
     "source", "film_id", "genre_id", "rating", "votes", "popularity", "release_date", "date_precision", "franchise_id",
 ]
@@ -53,15 +56,23 @@ def csv_films(credits: DataFrame) -> DataFrame:
     dropped). Film fields repeat on every credit line; each takes its
     largest non-null value among the film's lines.
     """
-    clean = sentinel_to_null(credits).withColumn("film_id", parse_prefixed_id("id")).filter(F.col("film_id").isNotNull())
-    per_film = clean.groupBy("film_id").agg(
-        F.max("tituloPincipal").alias("title"),
-        F.max("tituloOriginal").alias("original_title"),
+    clean = sentinel_to_null(credits.select(*FILM_FIELDS)).withColumn("film_id", parse_prefixed_id("id")).filter(
+        F.col("film_id").isNotNull()
+    )
+    # Repeated credit lines collapse in a hash aggregate first (map-side, so a
+    # film with millions of lines sends few rows); the per-film maxima then
+    # run over the small de-duplicated set. The text maxima are written as
+    # max_by(c, c) so the optimizer keeps the two aggregates apart instead of
+    # folding them into one sort-based aggregate over every line.
+    versions = clean.drop("id").distinct()
+    per_film = versions.groupBy("film_id").agg(
+        F.max_by("tituloPincipal", "tituloPincipal").alias("title"),
+        F.max_by("tituloOriginal", "tituloOriginal").alias("original_title"),
         F.max(_whole("anoLancamento", "int")).alias("release_year"),
         F.max(_whole("tempoMinutos", "int")).alias("runtime_minutes"),
         F.max(F.col("notaMedia").try_cast("double")).alias("rating"),
         F.max(_whole("numeroVotos", "bigint")).alias("votes"),
-        F.max("genero").alias("_genero"),
+        F.max_by("genero", "genero").alias("_genero"),
     )
     return per_film.select(
         "film_id", "title", "original_title", "release_year", "runtime_minutes", "rating", "votes",

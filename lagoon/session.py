@@ -14,8 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<root>/<name>.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``<root>/<name>.parquet``.
+
+    A large table that arrives as a single unsplittable file is spread over
+    all cores (see :func:`spread`); a table with many files is read as is.
+    """
+    return spread(spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet"))
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,3 +54,23 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame, min_bytes: int = 1 << 20) -> DataFrame:
+    """Spread a narrow input over all cores before CPU-heavy row work.
+
+    A table stored as one unsplittable file (a single Parquet row group)
+    scans as one partition, so regex, JSON and aggregation work on it would
+    run in one task. Such inputs, when larger than ``min_bytes`` by the
+    optimizer's size estimate, are round-robin repartitioned to the
+    cluster's default parallelism. Inputs that already have at least that
+    many partitions, as any large table does, are returned unchanged and
+    cost no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size < min_bytes:
+        return df
+    return df.repartition(target)
