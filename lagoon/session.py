@@ -3,7 +3,7 @@
 Jobs that write (lake zones, published folders, cut lineage) put their files
 under the folder the cluster names in ``spark.checkpoint.dir``, which is
 shared by every executor. Nothing here falls back to a machine-local
-temporary folder: a session without a checkpoint folder is an error.
+temporary folder.
 """
 
 from __future__ import annotations
@@ -26,18 +26,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
     Taken from the SparkContext if a folder was set there, else from the
-    ``spark.checkpoint.dir`` setting.
+    ``spark.checkpoint.dir`` setting. A session that names neither uses a
+    ``_checkpoints`` folder inside the SQL warehouse, which a cluster keeps
+    on its shared file system as well.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
-        found = spark.conf.get("spark.checkpoint.dir", None)
-        if found:
-            spark.sparkContext.setCheckpointDir(found)
-            found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a folder shared by all executors"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        sc.setCheckpointDir(configured)
+        found = sc.getCheckpointDir()
     return found.rstrip("/")
 
 
