@@ -33,13 +33,24 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
+def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cluster rows by the partition keys before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution split a hot partition
+    value over several tasks and merge small ones, so every folder gets a
+    few files of a sensible size instead of one file per task and value,
+    and no single task writes a whole hot partition.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def write_parquet_partitioned(df: DataFrame, path: str, keys: Sequence[str], dynamic: bool = True) -> None:
     """Parquet in ``key=value`` folders.
 
     With ``dynamic`` only the partitions present in ``df`` are replaced;
     others stay untouched, so a rerun of one day rewrites only that day.
     """
-    w = df.write.mode("overwrite").partitionBy(*keys)
+    w = rebalanced(df, keys).write.mode("overwrite").partitionBy(*keys)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
     w.parquet(path)
@@ -47,7 +58,7 @@ def write_parquet_partitioned(df: DataFrame, path: str, keys: Sequence[str], dyn
 
 def write_json_partitioned(df: DataFrame, path: str, keys: Sequence[str], mode: str = "overwrite") -> None:
     """JSON lines in ``key=value`` folders."""
-    df.write.mode(mode).partitionBy(*keys).json(path)
+    rebalanced(df, keys).write.mode(mode).partitionBy(*keys).json(path)
 
 
 def write_text_lines(df: DataFrame, line: str | Column, order: Sequence[Column | str], path: str) -> None:
