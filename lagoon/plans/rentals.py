@@ -89,6 +89,20 @@ def car_mileage_history(wide: DataFrame) -> DataFrame:
     )
 
 
+def rental_revenue_by_month(wide: DataFrame) -> DataFrame:
+    """Rentals, rented days and revenue (days x daily rate) per rental month and seller.
+
+    Reads the distinct rentals of the fact, so repeated input rows count
+    once; rentals without a readable rental date are left out.
+    """
+    fact = rental_fact(wide).filter(F.col("rental_date").isNotNull())
+    return fact.groupBy(F.trunc("rental_date", "month").alias("month"), "idVendedor").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.sum("qtdDiaria").cast("bigint").alias("days"),
+        F.sum(F.col("qtdDiaria") * F.col("vlrDiaria")).cast("decimal(38,2)").alias("revenue"),
+    )
+
+
 def rental_snowflake(wide: DataFrame) -> dict[str, DataFrame]:
     """The seven snowflake tables."""
     entities = normalize_rentals(wide)
@@ -151,6 +165,10 @@ def car_mileage_history_job(spark: SparkSession, root: str) -> DataFrame:
     return car_mileage_history(_wide(spark, root))
 
 
+def rental_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
+    return rental_revenue_by_month(_wide(spark, root))
+
+
 # --------------------------------------------------------- reference SQL
 
 def _repair(c: str) -> str:
@@ -198,6 +216,12 @@ SELECT idCarro, count(DISTINCT kmCarro) AS readings, min(kmCarro) AS min_km, max
 FROM tb_locacao GROUP BY idCarro
 """
 
+RENTAL_REVENUE_BY_MONTH_SQL = f"""
+SELECT CAST(date_trunc('month', rental_date) AS DATE) AS month, idVendedor, count(*) AS rentals,
+       CAST(sum(qtdDiaria) AS BIGINT) AS days, CAST(sum(qtdDiaria * vlrDiaria) AS DECIMAL(38,2)) AS revenue
+FROM ({RENTAL_FACT_SQL}) WHERE rental_date IS NOT NULL GROUP BY 1, 2
+"""
+
 RENTAL_SNOWFLAKE_SQL = f"""
 SELECT 'rental_fact' AS table_name, (SELECT count(*) FROM ({RENTAL_FACT_SQL})) AS row_count
 UNION ALL SELECT 'rental_date_dim', (SELECT count(*) FROM ({RENTAL_DATE_DIM_SQL}))

@@ -13,6 +13,7 @@ CASES = [
     ("rental_date_dim", rentals.rental_date_dim_job, rentals.RENTAL_DATE_DIM_SQL),
     ("rental_seller_dim", rentals.rental_seller_dim_job, rentals.RENTAL_SELLER_DIM_SQL),
     ("car_mileage_history", rentals.car_mileage_history_job, rentals.CAR_MILEAGE_HISTORY_SQL),
+    ("rental_revenue_by_month", rentals.rental_revenue_by_month_job, rentals.RENTAL_REVENUE_BY_MONTH_SQL),
 ]
 
 
