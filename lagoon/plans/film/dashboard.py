@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import label_ranges
+from lagoon.plans.film.refined import star_tables
 from lagoon.operators.relational import approx_median_by, exact_median_by, global_rank, top_k, top_n_per_group, with_scalars
 
 # War periods by release year, closed ranges, first match wins.
@@ -174,61 +175,55 @@ def approx_rating_median_by_genre(fact: DataFrame, rank_error: float = 0.01) ->
 
 # ------------------------------------------------------------------ jobs
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    from lagoon.plans.film.refined import _star as star
-
-    return star(spark, root)
-
-
 def popular_franchises_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return popular_franchises(s["rating_fact"], s["genre_dim"], s["franchise_dim"])
 
 
 def wars_depicted_by_year_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return wars_depicted_by_year(s["film_keyword_bridge"], s["rating_fact"])
 
 
 def best_films_of_top_war_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return best_films_of_top_war(s["film_keyword_bridge"], s["rating_fact"], s["film_dim"])
 
 
 def crime_films_by_war_period_job(spark: SparkSession, root: str) -> DataFrame:
-    return crime_films_by_war_period(_star(spark, root)["rating_fact"])
+    return crime_films_by_war_period(star_tables(spark, root)["rating_fact"])
 
 
 def crime_themes_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return crime_themes(s["film_keyword_bridge"], s["rating_fact"])
 
 
 def popularity_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return popularity_by_decade(s["rating_fact"], s["release_date_dim"], s["genre_dim"])
 
 
 def film_count_job(spark: SparkSession, root: str) -> DataFrame:
-    return film_count(_star(spark, root)["rating_fact"])
+    return film_count(star_tables(spark, root)["rating_fact"])
 
 
 def genre_share_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return genre_share(s["rating_fact"], s["genre_dim"])
 
 
 def best_film_per_genre_job(spark: SparkSession, root: str) -> DataFrame:
-    s = _star(spark, root)
+    s = star_tables(spark, root)
     return best_film_per_genre(s["rating_fact"], s["film_dim"], s["genre_dim"])
 
 
 def film_vote_summary_job(spark: SparkSession, root: str) -> DataFrame:
-    return film_vote_summary(_star(spark, root)["rating_fact"])
+    return film_vote_summary(star_tables(spark, root)["rating_fact"])
 
 
 def approx_rating_median_by_genre_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_rating_median_by_genre(_star(spark, root)["rating_fact"])
+    return approx_rating_median_by_genre(star_tables(spark, root)["rating_fact"])
 
 
 # --------------------------------------------------------- reference SQL

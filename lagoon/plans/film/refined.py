@@ -292,7 +292,8 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return parse_movie_files(read_table(spark, root, "movie_files")), read_table(spark, root, "film_credits")
 
 
-def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six unified star tables computed from the tables under ``root``."""
     from lagoon.plans.film.snapshot import latest_movie_snapshot
 
     api, credits = _inputs(spark, root)
@@ -306,27 +307,27 @@ def csv_films_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_fact_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["rating_fact"]
+    return star_tables(spark, root)["rating_fact"]
 
 
 def film_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["film_dim"]
+    return star_tables(spark, root)["film_dim"]
 
 
 def genre_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["genre_dim"]
+    return star_tables(spark, root)["genre_dim"]
 
 
 def franchise_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["franchise_dim"]
+    return star_tables(spark, root)["franchise_dim"]
 
 
 def release_date_dim_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["release_date_dim"]
+    return star_tables(spark, root)["release_date_dim"]
 
 
 def film_keyword_bridge_job(spark: SparkSession, root: str) -> DataFrame:
-    return _star(spark, root)["film_keyword_bridge"]
+    return star_tables(spark, root)["film_keyword_bridge"]
 
 
 def refine_unified_job(spark: SparkSession, root: str) -> DataFrame:

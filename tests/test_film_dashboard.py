@@ -29,9 +29,9 @@ def test_matches_sql(spark, request, which, name, job, sql):
 
 
 def test_approx_median_within_rank_error(spark, sf001):
-    from lagoon.plans.film.refined import _star
+    from lagoon.plans.film.refined import star_tables
 
-    fact = _star(spark, sf001)["rating_fact"]
+    fact = star_tables(spark, sf001)["rating_fact"]
     approx = {r.genre_id: (r.films, r.approx_median) for r in dashboard.approx_rating_median_by_genre_job(spark, sf001).collect()}
     rated = fact.filter(F.col("rating").isNotNull()).dropDuplicates(["genre_id", "source", "film_id"])
     for gid, (films, med) in approx.items():
