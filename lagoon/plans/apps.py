@@ -79,6 +79,7 @@ def app_duplicate_rows(raw: DataFrame) -> DataFrame:
 
 
 def most_installed_apps(apps: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` distinct apps with most installs, each at its largest count."""
     return top_k_entities(apps, "app", "installs", k).select("rank", "app", "installs")
 
 
@@ -95,21 +96,25 @@ def app_category_share(apps: DataFrame, n: int = 5) -> DataFrame:
 
 
 def priciest_app(apps: DataFrame) -> DataFrame:
+    """The app with the highest price; ties to the smaller name."""
     rows = apps.filter(F.col("price").isNotNull())
     return arg_extreme(rows, [F.col("price").desc(), F.col("app").asc()]).select("app", "price")
 
 
 def apps_with_content_rating(apps: DataFrame, rating: str = "Mature 17+") -> DataFrame:
+    """Number of clean rows with exactly this content rating (zero if none)."""
     return apps.agg(F.count_if(F.col("content_rating") == F.lit(rating)).alias("apps")).select(
         F.lit(rating).alias("content_rating"), "apps"
     )
 
 
 def most_reviewed_apps(apps: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` apps with the largest review counts, each app once at its largest count."""
     return top_k_entities(apps, "app", "reviews", k).select("rank", "app", "reviews")
 
 
 def best_rated_apps(apps: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best-rated rows, missing ratings last; rows are not reduced per app."""
     order = [
         F.col("rating").desc_nulls_last(),
         F.col("app").asc(),
@@ -120,6 +125,7 @@ def best_rated_apps(apps: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_app_in_category(apps: DataFrame, category: str = "COMMUNICATION") -> DataFrame:
+    """The most installed app of one category; ties to the smaller name."""
     rows = apps.filter((F.col("category") == F.lit(category)) & F.col("installs").isNotNull())
     return arg_extreme(rows, [F.col("installs").desc(), F.col("app").asc()]).select("category", "app", "installs")
 

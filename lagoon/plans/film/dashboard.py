@@ -34,6 +34,7 @@ def genre_names(genres: DataFrame) -> DataFrame:
 
 
 def normalize_keyword(c: Column) -> Column:
+    """Lower-cased keyword without outer spaces."""
     return F.lower(F.trim(c))
 
 
@@ -44,6 +45,7 @@ def war_of(keyword: Column) -> Column:
 
 
 def popular_franchises(fact: DataFrame, genres: DataFrame, franchises: DataFrame, n: int = 15) -> DataFrame:
+    """Per genre, the ``n`` franchises with the highest mean film popularity."""
     rows = fact.filter((F.col("source") == "api") & F.col("franchise_id").isNotNull())
     per = rows.groupBy("genre_id", "franchise_id").agg(
         F.count_distinct("film_id").alias("films"), F.avg("popularity").alias("mean_popularity")
@@ -71,6 +73,7 @@ def ranked_wars(bridge: DataFrame, fact: DataFrame, n: int = 15) -> DataFrame:
 
 
 def wars_depicted_by_year(bridge: DataFrame, fact: DataFrame, n: int = 15) -> DataFrame:
+    """Films per release year for the ``n`` wars named by most films' keywords."""
     top = ranked_wars(bridge, fact, n)
     rows = _film_wars(bridge, fact).join(F.broadcast(top), "war").join(_api_film_years(fact), "film_id")
     rows = rows.filter(F.col("release_year").isNotNull())
@@ -78,6 +81,7 @@ def wars_depicted_by_year(bridge: DataFrame, fact: DataFrame, n: int = 15) -> Da
 
 
 def best_films_of_top_war(bridge: DataFrame, fact: DataFrame, film: DataFrame, min_votes: int = 300) -> DataFrame:
+    """Films about the most depicted war with more than ``min_votes`` votes, best rated first."""
     top = ranked_wars(bridge, fact, 1).select("war")
     films = _film_wars(bridge, fact).join(F.broadcast(top), "war")
     stats = fact.filter(F.col("source") == "api").select("film_id", "rating", "votes").distinct()
@@ -89,6 +93,7 @@ def best_films_of_top_war(bridge: DataFrame, fact: DataFrame, film: DataFrame, m
 
 
 def crime_films_by_war_period(fact: DataFrame, periods=WAR_PERIODS) -> DataFrame:
+    """Crime films and their mean rating per release year, labelled with the war period of the year."""
     rows = fact.filter((F.col("genre_id") == 80) & F.col("release_date").isNotNull())
     per_film = rows.select("source", "film_id", F.year("release_date").alias("release_year"), "rating").distinct()
     per_year = per_film.groupBy("release_year").agg(
@@ -100,6 +105,7 @@ def crime_films_by_war_period(fact: DataFrame, periods=WAR_PERIODS) -> DataFrame
 
 
 def crime_themes(bridge: DataFrame, fact: DataFrame, excluded=GENERIC_CRIME_KEYWORDS) -> DataFrame:
+    """Distinct Crime films per normalized keyword, generic keywords excluded, most frequent first."""
     crime = fact.filter((F.col("source") == "api") & (F.col("genre_id") == 80)).select("film_id").distinct()
     words = bridge.join(crime, "film_id", "left_semi").select("film_id", normalize_keyword(F.col("keyword")).alias("keyword"))
     words = words.filter(~F.col("keyword").isin([e.strip().lower() for e in excluded]))
@@ -108,6 +114,7 @@ def crime_themes(bridge: DataFrame, fact: DataFrame, excluded=GENERIC_CRIME_KEYW
 
 
 def popularity_by_decade(fact: DataFrame, dates: DataFrame, genres: DataFrame) -> DataFrame:
+    """Films, mean popularity and mean votes per release decade and genre."""
     rows = fact.filter(F.col("release_date").isNotNull()).join(dates.select("release_date", "decade"), "release_date")
     per = rows.groupBy("decade", "genre_id").agg(
         F.count_distinct("source", "film_id").alias("films"),
@@ -120,6 +127,7 @@ def popularity_by_decade(fact: DataFrame, dates: DataFrame, genres: DataFrame) -
 
 
 def film_count(fact: DataFrame) -> DataFrame:
+    """Distinct films in the star, in total and per source."""
     films = fact.select("source", "film_id").distinct()
     return films.agg(
         F.count(F.lit(1)).alias("films"),
@@ -129,6 +137,7 @@ def film_count(fact: DataFrame) -> DataFrame:
 
 
 def genre_share(fact: DataFrame, genres: DataFrame) -> DataFrame:
+    """Films per genre and their share of all films (a film in both genres counts in both)."""
     per = fact.groupBy("genre_id").agg(F.count_distinct("source", "film_id").alias("films"))
     total = film_count(fact).select(F.col("films").alias("_total"))
     out = with_scalars(per, total).join(genre_names(genres), "genre_id", "left")
@@ -136,6 +145,7 @@ def genre_share(fact: DataFrame, genres: DataFrame) -> DataFrame:
 
 
 def best_film_per_genre(fact: DataFrame, film: DataFrame, genres: DataFrame, min_votes: int = 300) -> DataFrame:
+    """Per genre, the highest-rated film with more than ``min_votes`` votes; ties to votes, source, id."""
     cands = fact.filter((F.col("votes") > min_votes) & F.col("rating").isNotNull())
     best = top_n_per_group(
         cands.select("genre_id", "source", "film_id", "rating", "votes"),

@@ -130,6 +130,7 @@ def rating_fact(snapshot: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def fact_films(fact: DataFrame) -> DataFrame:
+    """The distinct (source, film_id) pairs of the fact."""
     return fact.select("source", "film_id").distinct()
 
 
@@ -158,11 +159,13 @@ def _used_snapshot(fact: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 
 def franchise_dim(fact: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Distinct (franchise_id, franchise) of the fact's API films with a collection."""
     rows = _used_snapshot(fact, snapshot).filter(F.col("id_collection").isNotNull())
     return rows.select(F.col("id_collection").alias("franchise_id"), F.col("collection").alias("franchise")).distinct()
 
 
 def release_date_dim(fact: DataFrame) -> DataFrame:
+    """Calendar attributes of every distinct non-null release date of the fact."""
     d = F.col("release_date")
     dates = fact.select("release_date").filter(d.isNotNull()).distinct()
     return dates.select(
@@ -176,6 +179,7 @@ def release_date_dim(fact: DataFrame) -> DataFrame:
 
 
 def film_keyword_bridge(fact: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Distinct (film_id, keyword) of the fact's API films, keywords kept exactly as given."""
     rows = _used_snapshot(fact, snapshot).select(F.col("movie_id").alias("film_id"), F.explode("keywords").alias("keyword"))
     return rows.filter(F.col("keyword").isNotNull()).distinct()
 

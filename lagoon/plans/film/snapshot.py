@@ -25,6 +25,7 @@ SNAPSHOT_COLUMNS = MOVIE_FIELDS + ["file_path", "ingest_day"]
 
 
 def with_ingest_day(trusted: DataFrame) -> DataFrame:
+    """Add the ingestion date named by the ano, mes and dia folders."""
     day = F.try_to_date(F.concat_ws("-", "ano", "mes", "dia"), "yyyy-MM-dd")
     return trusted.withColumn("ingest_day", day)
 

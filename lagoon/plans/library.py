@@ -27,6 +27,7 @@ def books_published_after(book: DataFrame, date: dt.date = dt.date(2014, 1, 1))
 
 
 def priciest_books(book: DataFrame, k: int = 10) -> DataFrame:
+    """Title and price of the ``k`` most expensive books; ties to the smaller code."""
     return top_k(book, [F.col("valor").desc_nulls_last(), F.col("cod").asc()], k, name=None).select("titulo", "valor")
 
 

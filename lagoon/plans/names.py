@@ -79,11 +79,13 @@ def peak_name_per_sex(names: DataFrame) -> DataFrame:
 
 
 def name_totals_by_year(names: DataFrame, k: int = 10) -> DataFrame:
+    """Total registrations of each of the ``k`` earliest years, null names included."""
     sums = names.groupBy("ano").agg(F.sum("total").alias("total"))
     return top_k(sums, [F.col("ano").asc()], k, name=None)
 
 
 def top_names_per_decade(names: DataFrame, since: int = 1950, n: int = 3) -> DataFrame:
+    """The ``n`` most registered upper-cased names of each decade from ``since`` on, both sexes together."""
     decade = (F.floor(F.col("ano") / 10) * 10).cast("int")
     sums = (
         upper_names(names)
@@ -113,15 +115,18 @@ def enrich_people(people: DataFrame, seed: int = 40) -> DataFrame:
 
 
 def people_born_after(people: DataFrame, year: int = 2000, inclusive: bool = False) -> DataFrame:
+    """People born after ``year`` (or in it too, with ``inclusive``)."""
     c = F.col("ano_nascimento")
     return people.filter(c >= year if inclusive else c > year)
 
 
 def count_cohort(people: DataFrame, lo: int = 1980, hi: int = 1994) -> DataFrame:
+    """Number of people born from ``lo`` to ``hi``, both included (the millennial cohort by default)."""
     return people.agg(F.count_if(F.col("ano_nascimento").between(lo, hi)).alias("people"))
 
 
 def generations_by_country(people: DataFrame) -> DataFrame:
+    """People per country and generation (closed birth-year ranges), ranked by country and generation."""
     gen = label_ranges("ano_nascimento", GENERATIONS, OTHER_GENERATION)
     counts = people.groupBy("pais", gen.alias("generation")).agg(F.count(F.lit(1)).alias("people"))
     return global_rank(counts, [F.col("pais").asc(), F.col("generation").asc(), F.col("people").asc()])

@@ -78,6 +78,7 @@ def rental_date_dim(wide: DataFrame) -> DataFrame:
 
 
 def rental_seller_dim(wide: DataFrame) -> DataFrame:
+    """Distinct sellers with the sex code spelled out: 1 is 'F', 0 is 'M', anything else NULL."""
     sellers = wide.select(*ENTITIES["seller"]).distinct()
     return sellers.select("idVendedor", "nomeVendedor", recode("sexoVendedor", SEX_CODES).alias("seller_sex"), "estadoVendedor")
 

@@ -25,6 +25,7 @@ COMPLETED = "Concluído"
 
 
 def completed(sales: DataFrame) -> DataFrame:
+    """Completed sales only: status exactly 'Concluído' (case and accents matter)."""
     return sales.filter(F.col("status") == F.lit(COMPLETED))
 
 

@@ -43,16 +43,19 @@ def clean_visits(raw: DataFrame) -> DataFrame:
 
 
 def surgeries_by_age_band(visits: DataFrame, month: int = 1, text: str = "Cirurgia") -> DataFrame:
+    """Visits in ``month`` to a specialty containing ``text``, counted per age band, most first."""
     rows = visits.filter((F.month("visit_date") == month) & F.col("specialty").contains(text))
     counts = rows.groupBy("age_band").agg(F.count(F.lit(1)).alias("visits"))
     return global_rank(counts, [F.col("visits").desc(), F.col("age_band").asc()])
 
 
 def visits_by_specialty_sex(visits: DataFrame) -> DataFrame:
+    """Visits (not patients) per specialty and spelled-out sex."""
     return visits.groupBy("specialty", "sex").agg(F.count(F.lit(1)).alias("visits"))
 
 
 def top_specialties_per_sex(visits: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` specialties with most visits, separately for male and female patients."""
     rows = visits.filter(F.col("sex").isin("Masculino", "Feminino"))
     counts = rows.groupBy("sex", "specialty").agg(F.count(F.lit(1)).alias("visits"))
     top = top_n_per_group(counts, ["sex"], [F.col("visits").desc(), F.col("specialty").asc()], n)
@@ -60,6 +63,7 @@ def top_specialties_per_sex(visits: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_cities_for_specialty(visits: DataFrame, specialty: str = "Psiquiatria", k: int = 10) -> DataFrame:
+    """The ``k`` cities with most visits to ``specialty`` (missing cities count as one city)."""
     counts = visits.filter(F.col("specialty") == F.lit(specialty)).groupBy("city").agg(
         F.count(F.lit(1)).alias("visits")
     )
