@@ -24,3 +24,37 @@ CASES = [
 def test_matches_sql(spark, request, which, name, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), root, sql)
+
+
+def test_snapshot_merge_equals_recompute_and_is_idempotent(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from lagoon.session import read_table
+
+    trusted = zones.parse_movie_files(read_table(spark, sf001, "movie_files"))
+    day = F.concat_ws("-", "ano", "mes", "dia")
+    early, late = trusted.filter(day < "2025-04-01"), trusted.filter(day >= "2025-04-01")
+    full = snapshot.latest_movie_snapshot(trusted)
+    merged = snapshot.merge_snapshot(snapshot.merge_snapshot(None, early), late)
+    twice = snapshot.merge_snapshot(merged, late)
+    assert full.exceptAll(merged).count() == 0 and merged.exceptAll(full).count() == 0
+    assert twice.exceptAll(merged).count() == 0 and merged.count() == twice.count()
+    assert merged.groupBy("movie_id").count().filter("count > 1").count() == 0
+
+
+def test_trust_rerun_replaces_only_its_days(spark, sf001, scratch_dir):
+    import os
+
+    from lagoon.session import read_table
+
+    files = read_table(spark, sf001, "movie_files").select("file_path", "body")
+    first_day = files.orderBy("file_path").first().file_path.rsplit("/", 1)[0]
+    target = scratch_dir + "/trusted"
+    from lagoon.sources.writers import write_parquet_partitioned
+
+    write_parquet_partitioned(zones.parse_movie_files(files), target, ["ano", "mes", "dia"])
+    before = zones.read_trusted_movies(spark, target).count()
+    one_day = files.filter(files.file_path.startswith(first_day))
+    write_parquet_partitioned(zones.parse_movie_files(one_day), target, ["ano", "mes", "dia"])
+    assert zones.read_trusted_movies(spark, target).count() == before
+    assert os.path.isdir(target)
