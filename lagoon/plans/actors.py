@@ -97,7 +97,7 @@ def actors_by_total_gross_job(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 ACTOR_WITH_MOST_FILMS_SQL = """
 SELECT actor, TRY_CAST(trim(number_of_movies) AS INTEGER) AS movies FROM actors_raw

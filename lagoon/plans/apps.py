@@ -206,7 +206,7 @@ def apps_above_mean_price_job(spark: SparkSession, root: str) -> DataFrame:
     return apps_above_mean_price(_apps(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 _TYPED = """
   CASE WHEN rating <> 'NaN' THEN TRY_CAST(rating AS DOUBLE) END AS t_rating,

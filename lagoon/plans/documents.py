@@ -78,7 +78,7 @@ def largest_even_values_job(spark: SparkSession, root: str) -> DataFrame:
     return largest_even_values(read_table(spark, root, "documents"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 _WS = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 

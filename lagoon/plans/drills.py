@@ -59,7 +59,7 @@ def event_type_count_values_job(spark: SparkSession, root: str) -> DataFrame:
     return event_type_count_values(read_table(spark, root, "events"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 ORDER_QUANTITY_ARRAYS_SQL = """
 WITH b AS (

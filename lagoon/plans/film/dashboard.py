@@ -236,7 +236,7 @@ def approx_rating_median_by_genre_job(spark: SparkSession, root: str) -> DataFra
     return approx_rating_median_by_genre(star_tables(spark, root)["rating_fact"])
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 def _dashboard_sql() -> dict[str, str]:
     from lagoon.plans.film.refined import STAR_SQL as S

@@ -357,7 +357,7 @@ def refine_per_source_job(spark: SparkSession, root: str) -> DataFrame:
     return union_conformed(counts)
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 def _star_sql() -> dict[str, str]:
     from lagoon.plans.film.snapshot import LATEST_MOVIE_SNAPSHOT_SQL

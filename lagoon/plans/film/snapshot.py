@@ -84,7 +84,7 @@ def latest_movie_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     return upsert_snapshot(spark, f"{base}/v1", late, f"{base}/v2")
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 def snapshot_sql(trusted_sql: str) -> str:
     """DuckDB statement of the latest snapshot over a trusted-rows statement."""

@@ -125,7 +125,7 @@ def quarantine_movie_files_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_movie_files(read_table(spark, root, "movie_files"))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 _MOVIE_JSON = (
     '[{"movie_id":"BIGINT","title":"VARCHAR","overview":"VARCHAR","release_date":"VARCHAR",'

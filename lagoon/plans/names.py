@@ -185,7 +185,7 @@ def generations_by_country_job(spark: SparkSession, root: str) -> DataFrame:
     return generations_by_country(_people(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 PUBLISH_NAMES_SQL = "SELECT upper(nome) AS nome, sexo, total, ano FROM nomes"
 

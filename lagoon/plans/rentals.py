@@ -170,7 +170,7 @@ def rental_revenue_by_month_job(spark: SparkSession, root: str) -> DataFrame:
     return rental_revenue_by_month(_wide(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 def _repair(c: str) -> str:
     return (

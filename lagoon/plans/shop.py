@@ -192,7 +192,7 @@ def monthly_completed_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_completed_sales(_sales(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 # DuckDB statements over the same tables that state what each job returns.
 # Exact decimal means are written in integer arithmetic:
 # round_half_up(S / n, 2) = ((2 * |100 S| + n) // (2 n)) * sign(S) / 100.

@@ -126,7 +126,7 @@ def artists_by_shows_job(spark: SparkSession, root: str) -> DataFrame:
     return artists_by_shows(_tours(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 
 CLEAN_TOURS_SQL = """
 SELECT TRY_CAST("rank" AS INTEGER) AS rank,

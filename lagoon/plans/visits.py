@@ -99,7 +99,7 @@ def top_cities_for_specialty_job(spark: SparkSession, root: str) -> DataFrame:
     return top_cities_for_specialty(_visits(spark, root))
 
 
-# --------------------------------------------------------- reference SQL
+# ------------------------------------------------------ DuckDB statements
 # Title case in SQL: each character is upper-cased when it starts the text
 # or follows a non-letter, lower-cased otherwise.
 
