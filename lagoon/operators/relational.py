@@ -6,13 +6,15 @@ Design rules that keep these correct at any scale:
   reproducible; the rank helpers number rows in that total order.
 - Global ranks never funnel the data through one task: :func:`global_rank`
   range-partitions, numbers rows inside each partition and adds the sizes of
-  the partitions before it (a table with one row per partition).
-- Per-group winners use aggregates with map-side partial aggregation
-  (``min_by`` / ``max`` over structs) or ``row_number`` windows that Spark
-  turns into a partial group limit before the shuffle, so a hot group is cut
-  down before it is moved.
-- Only single-row or per-partition tables are broadcast explicitly; every
-  other join is left to Spark's statistics and adaptive execution.
+  the partitions before it (a table with one row per partition). The
+  numbered rows are checkpointed so recomputation cannot renumber them.
+- Per-group winners are ``row_number`` windows that Spark turns into a
+  partial group limit before the shuffle, so a hot group is cut down before
+  it is moved.
+- Global scalars (a mean, a total) are scalar subqueries, never joins.
+  Only top-k tables and per-partition offset tables are broadcast
+  explicitly; every other join is left to Spark's statistics and adaptive
+  execution.
 """
 
 from __future__ import annotations
@@ -75,7 +77,7 @@ def join_star(fact: DataFrame, dims: Sequence[tuple[DataFrame, Sequence[str]]])
 def above_mean(df: DataFrame, c: str, order: OrderSpec | None = None) -> DataFrame:
     """Rows whose ``c`` is strictly above the mean of ``c`` over all rows.
 
-    The mean is a one-row aggregate, so broadcasting it is bounded.
+    The mean is computed once as a scalar subquery.
     """
     mean = df.agg(F.avg(c).alias("_mean"))
     out = with_scalars(df, mean).filter(F.col(c) > F.col("_mean")).drop("_mean")
