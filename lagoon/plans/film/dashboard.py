@@ -92,9 +92,12 @@ def best_films_of_top_war(bridge: DataFrame, fact: DataFrame, film: DataFrame, m
     return ranked.select("rank", "war", "film_id", "title", "rating", "votes")
 
 
-def crime_films_by_war_period(fact: DataFrame, periods=WAR_PERIODS) -> DataFrame:
-    """Crime films and their mean rating per release year, labelled with the war period of the year."""
-    rows = fact.filter((F.col("genre_id") == 80) & F.col("release_date").isNotNull())
+def crime_films_by_war_period(fact: DataFrame, periods=WAR_PERIODS, genre_id: int = 80) -> DataFrame:
+    """Crime films and their mean rating per release year, labelled with the war period of the year.
+
+    ``genre_id`` selects another genre (War films are 10752).
+    """
+    rows = fact.filter((F.col("genre_id") == genre_id) & F.col("release_date").isNotNull())
     per_film = rows.select("source", "film_id", F.year("release_date").alias("release_year"), "rating").distinct()
     per_year = per_film.groupBy("release_year").agg(
         F.count(F.lit(1)).alias("films"), F.avg("rating").alias("mean_rating")
@@ -204,6 +207,11 @@ def crime_films_by_war_period_job(spark: SparkSession, root: str) -> DataFrame:
     return crime_films_by_war_period(star_tables(spark, root)["rating_fact"])
 
 
+def war_films_by_war_period_job(spark: SparkSession, root: str) -> DataFrame:
+    """War films and their mean rating per release year, labelled with the war period of the year."""
+    return crime_films_by_war_period(star_tables(spark, root)["rating_fact"], genre_id=10752)
+
+
 def crime_themes_job(spark: SparkSession, root: str) -> DataFrame:
     s = star_tables(spark, root)
     return crime_themes(s["film_keyword_bridge"], s["rating_fact"])
@@ -277,7 +285,7 @@ FROM r LEFT JOIN (SELECT film_id, title FROM ({film}) WHERE source = 'api') d US
     out["crime_films_by_war_period"] = f"""
 WITH p AS (
   SELECT DISTINCT source, film_id, CAST(year(release_date) AS INTEGER) AS release_year, rating
-  FROM ({fact}) WHERE genre_id = 80 AND release_date IS NOT NULL
+  FROM ({fact}) WHERE genre_id = __GENRE__ AND release_date IS NOT NULL
 )
 SELECT release_year,
        CASE WHEN release_year BETWEEN 1914 AND 1918 THEN 'World War I' WHEN release_year BETWEEN 1939 AND 1945 THEN 'World War II'
@@ -286,6 +294,8 @@ SELECT release_year,
        count(*) AS films, avg(rating) AS mean_rating
 FROM p GROUP BY release_year
 """
+    out["war_films_by_war_period"] = out["crime_films_by_war_period"].replace("__GENRE__", "10752")
+    out["crime_films_by_war_period"] = out["crime_films_by_war_period"].replace("__GENRE__", "80")
     out["crime_themes"] = f"""
 WITH w AS (
   SELECT DISTINCT film_id, lower(trim(keyword, ' ')) AS keyword FROM ({bridge})
@@ -331,6 +341,7 @@ POPULAR_FRANCHISES_SQL = DASHBOARD_SQL["popular_franchises"]
 WARS_DEPICTED_BY_YEAR_SQL = DASHBOARD_SQL["wars_depicted_by_year"]
 BEST_FILMS_OF_TOP_WAR_SQL = DASHBOARD_SQL["best_films_of_top_war"]
 CRIME_FILMS_BY_WAR_PERIOD_SQL = DASHBOARD_SQL["crime_films_by_war_period"]
+WAR_FILMS_BY_WAR_PERIOD_SQL = DASHBOARD_SQL["war_films_by_war_period"]
 CRIME_THEMES_SQL = DASHBOARD_SQL["crime_themes"]
 POPULARITY_BY_DECADE_SQL = DASHBOARD_SQL["popularity_by_decade"]
 FILM_COUNT_SQL = DASHBOARD_SQL["film_count"]

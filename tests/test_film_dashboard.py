@@ -12,6 +12,7 @@ CASES = [
     ("wars_depicted_by_year", dashboard.wars_depicted_by_year_job, dashboard.WARS_DEPICTED_BY_YEAR_SQL),
     ("best_films_of_top_war", dashboard.best_films_of_top_war_job, dashboard.BEST_FILMS_OF_TOP_WAR_SQL),
     ("crime_films_by_war_period", dashboard.crime_films_by_war_period_job, dashboard.CRIME_FILMS_BY_WAR_PERIOD_SQL),
+    ("war_films_by_war_period", dashboard.war_films_by_war_period_job, dashboard.WAR_FILMS_BY_WAR_PERIOD_SQL),
     ("crime_themes", dashboard.crime_themes_job, dashboard.CRIME_THEMES_SQL),
     ("popularity_by_decade", dashboard.popularity_by_decade_job, dashboard.POPULARITY_BY_DECADE_SQL),
     ("film_count", dashboard.film_count_job, dashboard.FILM_COUNT_SQL),
