@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lagoon.plans import rentals
 from lagoon.session import read_table

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import title_case
 from lagoon.plans import visits
