@@ -58,3 +58,17 @@ def test_trust_rerun_replaces_only_its_days(spark, sf001, scratch_dir):
     write_parquet_partitioned(zones.parse_movie_files(one_day), target, ["ano", "mes", "dia"])
     assert zones.read_trusted_movies(spark, target).count() == before
     assert os.path.isdir(target)
+
+
+def test_refine_twice_writes_identical_tables(spark, sf001, scratch_dir):
+    from lagoon.session import read_table
+
+    api = zones.parse_movie_files(read_table(spark, sf001, "movie_files"))
+    credits = read_table(spark, sf001, "film_credits")
+    first = {r.table_name: r.row_count for r in refined.refine_unified(spark, api, credits, scratch_dir + "/a").collect()}
+    second = {r.table_name: r.row_count for r in refined.refine_unified(spark, api, credits, scratch_dir + "/b").collect()}
+    assert first == second and len(first) == 6
+    for name in first:
+        a = spark.read.parquet(f"{scratch_dir}/a/{name}")
+        b = spark.read.parquet(f"{scratch_dir}/b/{name}")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
