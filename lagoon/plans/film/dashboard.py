@@ -11,8 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import label_ranges
+from lagoon.operators.relational import (
+    approx_median_by,
+    exact_median_by,
+    global_rank,
+    top_k,
+    top_n_per_group,
+    with_scalars,
+)
 from lagoon.plans.film.refined import star_tables
-from lagoon.operators.relational import approx_median_by, exact_median_by, global_rank, top_k, top_n_per_group, with_scalars
 
 # War periods by release year, closed ranges, first match wins.
 WAR_PERIODS = [
