@@ -126,7 +126,10 @@ def rating_fact(snapshot: DataFrame, films: DataFrame) -> DataFrame:
         F.when(csv_date.isNotNull(), F.lit("year")).alias("date_precision"),
         F.lit(None).cast("bigint").alias("franchise_id"),
     )
-    return api.unionByName(csv).dropDuplicates(["source", "film_id", "genre_id"]).select(*FACT_COLUMNS)
+    # A repeated (id, name) pair gives identical rows, and every other column
+    # depends on (source, film_id), so a hash-based distinct over all columns
+    # leaves exactly one row per key without a sort.
+    return api.unionByName(csv).select(*FACT_COLUMNS).distinct()
 
 
 def fact_films(fact: DataFrame) -> DataFrame:
