@@ -136,6 +136,21 @@ def popularity_by_decade(fact: DataFrame, dates: DataFrame, genres: DataFrame) -
     )
 
 
+def franchise_rating_trend(fact: DataFrame, franchises: DataFrame) -> DataFrame:
+    """Films and mean rating per franchise and release decade, to follow a saga across time.
+
+    One rating per film (a film in both genres counts once); films without a
+    release date are left out.
+    """
+    films = fact.filter((F.col("source") == "api") & F.col("franchise_id").isNotNull() & F.col("release_date").isNotNull())
+    per_film = films.select(
+        "franchise_id", "film_id", (F.floor(F.year("release_date") / 10) * 10).cast("int").alias("decade"), "rating"
+    ).distinct()
+    per = per_film.groupBy("franchise_id", "decade").agg(F.count(F.lit(1)).alias("films"), F.avg("rating").alias("mean_rating"))
+    names = franchises.groupBy("franchise_id").agg(F.min("franchise").alias("franchise"))
+    return per.join(names, "franchise_id", "left").select("franchise_id", "franchise", "decade", "films", "mean_rating")
+
+
 def film_count(fact: DataFrame) -> DataFrame:
     """Distinct films in the star, in total and per source."""
     films = fact.select("source", "film_id").distinct()
@@ -229,6 +244,11 @@ def popularity_by_decade_job(spark: SparkSession, root: str) -> DataFrame:
     return popularity_by_decade(s["rating_fact"], s["release_date_dim"], s["genre_dim"])
 
 
+def franchise_rating_trend_job(spark: SparkSession, root: str) -> DataFrame:
+    s = star_tables(spark, root)
+    return franchise_rating_trend(s["rating_fact"], s["franchise_dim"])
+
+
 def film_count_job(spark: SparkSession, root: str) -> DataFrame:
     return film_count(star_tables(spark, root)["rating_fact"])
 
@@ -315,6 +335,15 @@ SELECT d.decade, f.genre_id, g.genre, count(DISTINCT (f.source, f.film_id)) AS f
        avg(f.votes) AS mean_votes
 FROM ({fact}) f JOIN ({S['release_date_dim']}) d USING (release_date) LEFT JOIN ({names}) g USING (genre_id)
 GROUP BY d.decade, f.genre_id, g.genre
+"""
+    out["franchise_rating_trend"] = f"""
+WITH p AS (
+  SELECT DISTINCT franchise_id, film_id, CAST(floor(year(release_date) / 10) * 10 AS INTEGER) AS decade, rating
+  FROM ({fact}) WHERE source = 'api' AND franchise_id IS NOT NULL AND release_date IS NOT NULL
+)
+SELECT p.franchise_id, n.franchise, p.decade, count(*) AS films, avg(p.rating) AS mean_rating
+FROM p LEFT JOIN (SELECT franchise_id, min(franchise) AS franchise FROM ({S['franchise_dim']}) GROUP BY 1) n USING (franchise_id)
+GROUP BY p.franchise_id, n.franchise, p.decade
 """
     out["film_count"] = f"""
 WITH p AS (SELECT DISTINCT source, film_id FROM ({fact}))
@@ -351,6 +380,7 @@ CRIME_FILMS_BY_WAR_PERIOD_SQL = DASHBOARD_SQL["crime_films_by_war_period"]
 WAR_FILMS_BY_WAR_PERIOD_SQL = DASHBOARD_SQL["war_films_by_war_period"]
 CRIME_THEMES_SQL = DASHBOARD_SQL["crime_themes"]
 POPULARITY_BY_DECADE_SQL = DASHBOARD_SQL["popularity_by_decade"]
+FRANCHISE_RATING_TREND_SQL = DASHBOARD_SQL["franchise_rating_trend"]
 FILM_COUNT_SQL = DASHBOARD_SQL["film_count"]
 GENRE_SHARE_SQL = DASHBOARD_SQL["genre_share"]
 BEST_FILM_PER_GENRE_SQL = DASHBOARD_SQL["best_film_per_genre"]

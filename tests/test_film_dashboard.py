@@ -15,6 +15,7 @@ CASES = [
     ("war_films_by_war_period", dashboard.war_films_by_war_period_job, dashboard.WAR_FILMS_BY_WAR_PERIOD_SQL),
     ("crime_themes", dashboard.crime_themes_job, dashboard.CRIME_THEMES_SQL),
     ("popularity_by_decade", dashboard.popularity_by_decade_job, dashboard.POPULARITY_BY_DECADE_SQL),
+    ("franchise_rating_trend", dashboard.franchise_rating_trend_job, dashboard.FRANCHISE_RATING_TREND_SQL),
     ("film_count", dashboard.film_count_job, dashboard.FILM_COUNT_SQL),
     ("genre_share", dashboard.genre_share_job, dashboard.GENRE_SHARE_SQL),
     ("best_film_per_genre", dashboard.best_film_per_genre_job, dashboard.BEST_FILM_PER_GENRE_SQL),
