@@ -301,6 +301,8 @@ def exact_mean(sum_col: Column, count_col: Column, scale: int) -> Column:
     Works in integers of the smallest unit so that no intermediate rounding
     can move the result across a half: q, r = divmod(|sum| * 10^scale, n),
     result = sign(sum) * (q + (2r >= n)) / 10^scale. NULL for an empty group.
+    Exact for sums with at most six decimal places (money, one-decimal
+    grosses and integer counts all qualify).
     """
     units = F.abs(sum_col).cast("decimal(38,6)") * F.lit(10 ** scale).cast("decimal(20,0)")
     n = count_col.cast("decimal(38,0)")
