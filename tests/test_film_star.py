@@ -72,3 +72,18 @@ def test_refine_twice_writes_identical_tables(spark, sf001, scratch_dir):
         a = spark.read.parquet(f"{scratch_dir}/a/{name}")
         b = spark.read.parquet(f"{scratch_dir}/b/{name}")
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_star_laws_hold_and_a_broken_star_is_caught(spark, sf001):
+    from lagoon.plans.film.refined import star_problems, star_tables
+
+    tables = star_tables(spark, sf001)
+    assert star_problems(tables).count() == 0
+    fact = tables["rating_fact"]
+    joined = fact.join(tables["film_dim"], ["source", "film_id"], "left")
+    assert joined.count() == fact.count()
+    broken = dict(tables)
+    broken["film_dim"] = tables["film_dim"].unionByName(tables["film_dim"].limit(1))
+    broken["genre_dim"] = tables["genre_dim"].limit(0)
+    checks = {r.check for r in star_problems(broken).collect()}
+    assert checks == {"film_dim duplicate keys", "fact genres missing from genre_dim"}
