@@ -58,3 +58,14 @@ def test_keywords_do_not_change_means(spark):
     franchises = spark.createDataFrame([(5, "Saga")], "franchise_id long, franchise string")
     a = dashboard.popular_franchises(fact, genres, franchises).collect()
     assert a[0].mean_popularity == 15.0 and a[0].films == 2
+
+
+def test_one_genre_extract_is_a_subset(spark, sf001):
+    from lagoon.session import read_table
+
+    responses = read_table(spark, sf001, "api_responses")
+    both = api.curate_api_films(responses)
+    crime = api.curate_api_films(responses, genres=[80])
+    assert crime.filter(~F.array_contains("id_genres", 80)).count() == 0
+    assert crime.filter(F.array_contains("id_genres", 10752)).count() == 0
+    assert crime.select("movie_id").exceptAll(both.select("movie_id")).count() == 0
