@@ -82,9 +82,22 @@ def read_landed_movie_files(spark: SparkSession, raw_root: str) -> DataFrame:
     return scan_files(spark, raw_root, "*.json")
 
 
-def read_trusted_movies(spark: SparkSession, path: str) -> DataFrame:
-    """The trusted API table with ano, mes and dia kept as zero-padded text."""
-    return spark.read.schema(TRUSTED_MOVIE).parquet(path)
+def read_trusted_movies(
+    spark: SparkSession, path: str, since: dt.date | None = None, until: dt.date | None = None
+) -> DataFrame:
+    """The trusted API table with ano, mes and dia kept as zero-padded text.
+
+    ``since`` and ``until`` (inclusive) select ingestion days. The filter is
+    on the partition columns only, so Spark prunes the folders of other days
+    instead of reading them.
+    """
+    df = spark.read.schema(TRUSTED_MOVIE).parquet(path)
+    day = F.concat_ws("-", "ano", "mes", "dia")
+    if since is not None:
+        df = df.filter(day >= F.lit(since.isoformat()))
+    if until is not None:
+        df = df.filter(day <= F.lit(until.isoformat()))
+    return df
 
 
 def trust_movie_files(spark: SparkSession, raw_root: str, trusted_path: str, quarantine_path: str) -> DataFrame:

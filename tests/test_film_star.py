@@ -87,3 +87,18 @@ def test_star_laws_hold_and_a_broken_star_is_caught(spark, sf001):
     broken["genre_dim"] = tables["genre_dim"].limit(0)
     checks = {r.check for r in star_problems(broken).collect()}
     assert checks == {"film_dim duplicate keys", "fact genres missing from genre_dim"}
+
+
+def test_trusted_day_filter_prunes_partitions(spark, sf001, scratch_dir):
+    import datetime as dt
+
+    from lagoon.session import read_table
+    from lagoon.sources.writers import write_parquet_partitioned
+
+    files = read_table(spark, sf001, "movie_files")
+    write_parquet_partitioned(zones.parse_movie_files(files), scratch_dir + "/t", ["ano", "mes", "dia"])
+    some = zones.read_trusted_movies(spark, scratch_dir + "/t", since=dt.date(2025, 3, 1), until=dt.date(2025, 3, 31))
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+    days = {(r.ano, r.mes) for r in some.select("ano", "mes").distinct().collect()}
+    assert days == {("2025", "03")}
