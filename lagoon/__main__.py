@@ -2,6 +2,7 @@
 
     python -m lagoon list
     python -m lagoon run seller_commission /data/shop [--out /lake/reports/commission] [--show 20]
+    python -m lagoon lake /landing /lake --database film_lake
 
 ``run`` uses the active Spark configuration (for example from spark-submit);
 with ``--out`` the result is written as Parquet, otherwise the first rows are
@@ -26,8 +27,19 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("root", help="folder holding the input tables as <name>.parquet")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    lake = sub.add_parser("lake", help="trust, refine and register the film lake from landed files")
+    lake.add_argument("raw_root", help="folder holding raw/local/csv/movies and raw/api/json/movies")
+    lake.add_argument("lake_root", help="folder for the trusted and refined zones")
+    lake.add_argument("--database", default="film_lake")
     args = parser.parse_args(argv)
 
+    if args.command == "lake":
+        from lagoon.plans.film.pipeline import run_film_lake
+
+        spark = SparkSession.builder.appName("lagoon-film-lake").getOrCreate()
+        run_film_lake(spark, args.raw_root, args.lake_root, args.database).show(truncate=False)
+        return
+
     jobs = all_jobs()
     if args.command == "list":
         for name in sorted(jobs):
