@@ -53,10 +53,23 @@ def register_lake_tables(spark: SparkSession, lake_root: str, database: str) ->
     return out
 
 
-def run_film_lake(spark: SparkSession, raw_root: str, lake_root: str, database: str) -> DataFrame:
-    """Trust both landed sources, refine the unified star and register everything."""
+def run_film_lake(
+    spark: SparkSession, raw_root: str, lake_root: str, database: str, snapshot_root: str | None = None
+) -> DataFrame:
+    """Trust both landed sources, refine the unified star and register everything.
+
+    With ``snapshot_root`` (kept current by the snapshot stream) the star is
+    refined from the newest snapshot version instead of recomputing the
+    latest row of every film from all trusted days.
+    """
+    from lagoon.streaming.snapshot_stream import current_snapshot
+
     root = lake_root.rstrip("/")
     films_csv = zones.trust_film_csv(spark, f"{raw_root.rstrip('/')}/raw/local/csv/movies", f"{root}/trusted/films_csv")
     films_api = zones.trust_movie_files(spark, raw_root, f"{root}/trusted/films_api", f"{root}/trusted/films_api_rejected")
-    refined.refine_unified(spark, films_api, films_csv, f"{root}/refined")
+    snapshot = current_snapshot(spark, snapshot_root) if snapshot_root else None
+    if snapshot is not None:
+        refined.refine_from_snapshot(spark, snapshot, films_csv, f"{root}/refined")
+    else:
+        refined.refine_unified(spark, films_api, films_csv, f"{root}/refined")
     return register_lake_tables(spark, root, database)

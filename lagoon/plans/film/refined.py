@@ -229,14 +229,21 @@ def star_problems(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def refine_unified(spark: SparkSession, trusted_api: DataFrame, trusted_csv: DataFrame, out_root: str) -> DataFrame:
-    """Build, check and write the unified star; return row counts read back.
-
-    The latest API snapshot and the per-film CSV rows feed all six tables,
-    so they are checkpointed once instead of being recomputed per write.
-    """
+    """Build, check and write the unified star; return row counts read back."""
     from lagoon.plans.film.snapshot import latest_movie_snapshot
 
-    snapshot = cut_lineage(latest_movie_snapshot(trusted_api))
+    return refine_from_snapshot(spark, latest_movie_snapshot(trusted_api), trusted_csv, out_root)
+
+
+def refine_from_snapshot(spark: SparkSession, snapshot: DataFrame, trusted_csv: DataFrame, out_root: str) -> DataFrame:
+    """Build, check and write the unified star from a latest API snapshot.
+
+    The snapshot (for example one kept current by the snapshot stream) and
+    the per-film CSV rows feed all six tables, so they are checkpointed once
+    instead of being recomputed per write. A star that breaks its laws is
+    not written.
+    """
+    snapshot = cut_lineage(snapshot)
     films = cut_lineage(csv_films(trusted_csv))
     tables = build_star(snapshot, films, cut_lineage(rating_fact(snapshot, films)))
     problems = star_problems(tables).collect()
