@@ -2,7 +2,8 @@
 
     python -m lagoon list
     python -m lagoon run seller_commission /data/shop [--out /lake/reports/commission] [--show 20]
-    python -m lagoon lake /landing /lake --database film_lake
+    python -m lagoon lake /landing /lake --database film_lake [--snapshot-root /lake/snapshot]
+    python -m lagoon stream /landing /lake [--once]
 
 ``run`` uses the active Spark configuration (for example from spark-submit);
 with ``--out`` the result is written as Parquet, otherwise the first rows are
@@ -31,13 +32,34 @@ def main(argv: list[str] | None = None) -> None:
     lake.add_argument("raw_root", help="folder holding raw/local/csv/movies and raw/api/json/movies")
     lake.add_argument("lake_root", help="folder for the trusted and refined zones")
     lake.add_argument("--database", default="film_lake")
+    lake.add_argument("--snapshot-root", help="refine from the newest version kept by the snapshot stream")
+    stream = sub.add_parser("stream", help="trust landed film files and keep the film snapshot current")
+    stream.add_argument("raw_root")
+    stream.add_argument("lake_root")
+    stream.add_argument("--once", action="store_true", help="process the files present now, then stop")
     args = parser.parse_args(argv)
 
+    if args.command == "stream":
+        from lagoon.streaming.snapshot_stream import start_snapshot_upserts
+        from lagoon.streaming.trust_files import run_until_caught_up, start_trusting
+
+        spark = SparkSession.builder.appName("lagoon-film-stream").getOrCreate()
+        root = args.lake_root.rstrip("/")
+        queries = start_trusting(
+            spark, args.raw_root, f"{root}/trusted/films_api", f"{root}/trusted/films_api_rejected",
+            f"{root}/_streams", available_now=args.once,
+        )
+        queries.append(
+            start_snapshot_upserts(spark, args.raw_root, f"{root}/snapshot", f"{root}/_streams/snapshot", available_now=args.once)
+        )
+        run_until_caught_up(queries)
+        return
+
     if args.command == "lake":
         from lagoon.plans.film.pipeline import run_film_lake
 
         spark = SparkSession.builder.appName("lagoon-film-lake").getOrCreate()
-        run_film_lake(spark, args.raw_root, args.lake_root, args.database).show(truncate=False)
+        run_film_lake(spark, args.raw_root, args.lake_root, args.database, args.snapshot_root).show(truncate=False)
         return
 
     jobs = all_jobs()
