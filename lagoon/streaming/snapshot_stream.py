@@ -12,6 +12,9 @@ of the current version are not disturbed.
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,25 +27,23 @@ def _version(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/v={batch_id:012d}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS"))
+def snapshot_versions(spark: SparkSession, root: str) -> list[int]:
+    """Committed snapshot versions under ``root``, oldest first.
+
+    A version counts once its files are committed; a write that failed
+    leaves no visible data files, so it is never picked.
+    """
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files if (m := re.search(r"/v=(\d+)/", f))})
 
 
 def current_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete snapshot version under ``root`` (None before the first)."""
-    jvm = spark.sparkContext._jvm
-    hroot = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hroot.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hroot):
-        return None
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory() and s.getPath().getName().startswith("v=")
-    )
-    complete = [v for v in versions if _exists(spark, f"{root.rstrip('/')}/{v}")]
-    return spark.read.parquet(f"{root.rstrip('/')}/{complete[-1]}") if complete else None
+    """The newest committed snapshot version under ``root`` (None before the first)."""
+    versions = snapshot_versions(spark, root)
+    return spark.read.parquet(_version(root, versions[-1])) if versions else None
 
 
 def start_snapshot_upserts(
@@ -57,8 +58,10 @@ def start_snapshot_upserts(
     """Start (or resume) the stream that folds new files into the snapshot."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = _version(snapshot_root, batch_id - 1)
-        current_path = previous if batch_id > 0 and _exists(spark, previous) else None
+        # merge into the newest version written by an earlier batch; a retried
+        # batch therefore rebuilds its own version from the same inputs
+        earlier = [v for v in snapshot_versions(spark, snapshot_root) if v < batch_id]
+        current_path = _version(snapshot_root, earlier[-1]) if earlier else None
         upsert_snapshot(spark, current_path, batch, _version(snapshot_root, batch_id))
 
     rows = parse_movie_files(landed_file_stream(spark, raw_root, pattern, max_files_per_trigger))
