@@ -5,4 +5,5 @@
 - :mod:`.api`       curate raw API responses into film records and franchises
 - :mod:`.refined`   the unified star schema and the earlier per-source model
 - :mod:`.dashboard` dashboard questions and headline figures over the star
+- :mod:`.pipeline`  the lake end to end: trust, refine, check and register
 """
