@@ -23,5 +23,6 @@ def sample_from_pool(spark: SparkSession, pool: DataFrame, value: str, n: int, s
     numbered = global_rank(entries, [F.col(value).asc()], "_idx", "bigint").select((F.col("_idx") - 1).alias("_idx"), value)
     size = numbered.agg(F.count(F.lit(1)).alias("_size"))
     rows = with_scalars(spark.range(n).withColumnRenamed("id", key), size)
-    rows = rows.select(key, F.pmod(draw_hash(seed, value, key), F.col("_size")).alias("_idx"))
+    # an empty pool has nothing to draw from: no index matches and no row is made
+    rows = rows.select(key, F.pmod(draw_hash(seed, value, key), F.nullif(F.col("_size"), F.lit(0))).alias("_idx"))
     return rows.join(numbered, "_idx").select(key, value)

@@ -164,3 +164,8 @@ def test_draws_and_sampling(spark):
     assert [r.h for r in h] == [int(hashlib.md5(f"40:nome:{i}".encode()).hexdigest()[:8], 16) for i in range(3)]
     ys = assign_random_int(spark.range(500), "y", "id", 1945, 2010, 40).agg(F.min("y"), F.max("y")).first()
     assert 1945 <= ys[0] and ys[1] <= 2010
+
+
+def test_sampling_from_an_empty_pool_makes_no_rows(spark):
+    pool = spark.createDataFrame([(None,)], "n string")
+    assert sample_from_pool(spark, pool, "n", 100, seed=1).count() == 0
