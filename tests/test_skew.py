@@ -58,3 +58,17 @@ def test_exact_median_under_skew(spark):
         vals.sort()
         n = len(vals)
         assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
+
+
+def test_global_rank_is_exact_under_many_coalesced_partitions(spark):
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        rng = random.Random(11)
+        rows = [(rng.randint(0, 30), i) for i in range(3000)]
+        df = spark.createDataFrame(rows, "v int, id int").repartition(9)
+        got = sorted((r.rank, r.id) for r in global_rank(df, [F.col("v").asc(), F.col("id").desc()]).collect())
+        order = [i for _, i in sorted(rows, key=lambda t: (t[0], -t[1]))]
+        assert [i for _, i in got] == order and [r for r, _ in got] == list(range(1, len(rows) + 1))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
