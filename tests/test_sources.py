@@ -120,3 +120,13 @@ def test_register_table_twice(spark, scratch_dir):
                                       partition_by=["ano", "mes", "dia"], db_location=scratch_dir + "/db")
         assert spark.table(name).count() == 2
         assert spark.table(name).select("mes").first().mes == "01"
+
+
+def test_text_lines_come_back_in_order(spark, scratch_dir):
+    df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("rank")).repartition(5)
+    writers.write_text_lines(df, F.format_string("line %d", "rank"), ["rank"], scratch_dir + "/lines")
+    lines = []
+    for part in sorted(glob.glob(scratch_dir + "/lines/part-*")):
+        with open(part, encoding="utf-8") as fh:
+            lines += fh.read().splitlines()
+    assert lines == [f"line {i}" for i in range(500)]
