@@ -5,9 +5,9 @@ sets collapse to one class first. Classes that agree in a whole band of
 registers are compared: the likelihood of all their registers gives an
 estimate of the similarity, and the full sets of word runs decide.
 
-A band value that many classes share is cut into chunks of bounded size. The
-classes of a chunk are compared with each other, and all classes of the value
-with its hub, the class that meets most others in all bands. A large group of
+A band value that many classes share is cut into small chunks. The classes of
+a chunk are compared with each other, and all classes of the value with its
+hub, the class that meets most others in all bands. A large group of
 edited copies is so joined through its common original, without all pairs.
 """
 
@@ -32,7 +32,7 @@ def near_duplicate_groups(
     similarity: float = 0.8,
     registers: int = 150,
     band: int = 6,
-    chunk: int = 8,
+    chunk: int = 4,
 ) -> DataFrame:
     """Group the documents whose sets of word runs are alike.
 
@@ -77,15 +77,15 @@ def near_duplicate_groups(
     )
 
 
-def candidate_pairs(rows: DataFrame, chunk: int = 8) -> DataFrame:
+def candidate_pairs(rows: DataFrame, chunk: int = 4) -> DataFrame:
     """Distinct pairs (``a`` < ``b``) of ids to compare, given the band values (``id``, ``value``) of each id."""
     sizes = rows.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(join_totals(rows, sizes, "value"))
-    part = F.expr(f"pmod(xxhash64(value, id), ceil(n / {chunk}))")
+    part = F.expr(f"if(n > {2 * chunk}, pmod(xxhash64(value, id), ceil(n / {chunk})), 0)")
     chunks = shared.groupBy("value", part.alias("part")).agg(F.array_sort(F.collect_set("id")).alias("ids"))
     near = chunks.select(F.expr(PAIRS).alias("pair")).select("pair.a", "pair.b")
     weight = shared.groupBy("id").agg(F.sum("n").alias("weight"))
-    crowded = join_totals(shared.where(f"n > {chunk}"), weight, "id")
+    crowded = join_totals(shared.where(f"n > {2 * chunk}"), weight, "id")
     hubs = crowded.groupBy("value").agg(F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("hub"))
     around = join_totals(crowded.select("value", "id"), hubs.select("value", (-F.col("hub.id")).alias("hub")), "value")
     around = around.select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).where("a < b")
