@@ -1,9 +1,11 @@
 """Token sequences in training order, written as shards of fixed stride.
 
-Every sequence gets a slot by a keyed permutation of all sequence numbers: a
+Every sequence gets a ticket by a keyed permutation of all ticket numbers: a
 Feistel network scrambles the smallest power of four that holds them, and walks
-on until it lands inside. The slot gives the shard and the place in it, so a
-reader can resume at any step, and another key gives another order.
+on until it lands inside. Equal ranges of tickets make up the shards. Sorted by
+ticket, the sequences take the slots 0, 1, 2 and so on; a shard's first slot
+follows from the sizes of the shards before it, so a reader can resume at any
+step. Another key gives another order.
 """
 
 from __future__ import annotations
@@ -19,11 +21,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagoon.llm.dictionaries import Dictionary
 from lagoon.session import work_folder
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-HEAD = np.dtype([("slot", "<i8"), ("doc_id", "<i8"), ("part", "<i4"), ("n_tokens", "<i4")])
+HEAD = np.dtype([("ticket", "<i8"), ("doc_id", "<i8"), ("part", "<i4"), ("n_tokens", "<i4")])
 
 
 def permute(numbers: np.ndarray, total: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -44,22 +45,11 @@ def permute(numbers: np.ndarray, total: int, key: int, rounds: int = 4) -> np.nd
     return out.astype(np.int64)
 
 
-def _parts(text: str) -> list[str]:
-    """Cut a text where a single space stands between two words; tokens never cross these places."""
-    if "  " in text or not text.isprintable() or text[:1] == " " or text[-1:] == " ":
-        lines = text.split("\n")
-        if "  " in text or any(x[:1].isspace() or x[-1:].isspace() or not x.isprintable() for x in lines):
-            return [text]
-    first, *others = text.split(" ")
-    return [first, *(" " + x for x in others)]
-
-
 class Encoder:
-    """Token ids of texts as little-endian 16-bit numbers; every distinct word is encoded once."""
+    """Token ids of texts as little-endian 16-bit numbers."""
 
     def __init__(self, ranks: bytes):
         self.ranks, self.encoding = ranks, None
-        self.words = Dictionary(lambda parts: [np.array(self.encoding.encode_ordinary(p), "<u2").tobytes() for p in parts])
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         if self.encoding is None:
@@ -67,87 +57,82 @@ class Encoder:
 
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, self.ranks.splitlines())}
             self.encoding = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        parts = [_parts(text or "") for text in texts]
-        look = self.words.learn(set().union(*parts))
-        return [b"".join(map(look, each)) for each in parts]
+        return [np.array(self.encoding.encode_ordinary(text or ""), "<u2").tobytes() for text in texts]
 
 
-def write_shards(docs: DataFrame, path: str, ranks: bytes, length: int = 512, key: int = 1, shard_sequences: int = 16384) -> int:
-    """Write all texts as token sequences in training order; returns the number of sequences.
+def write_shards(docs: DataFrame, path: str, ranks: bytes, length: int = 512, key: int = 1, shard_tickets: int = 32768) -> None:
+    """Write all texts as token sequences in training order.
 
     ``docs`` has ``doc_id`` and ``text`` and must come in the same partitions
-    each time it is computed, as a table read from files does: the sequences
-    are counted first and numbered in a second pass, so tokens are never
-    stored twice. ``ranks`` is the content of a rank file of fewer than 65,536
-    tokens. Each text is cut into sequences of ``length`` tokens, the last one
-    padded with 0. A null or empty text has none.
-
-    ``path`` must not exist yet. Shard ``n`` lies in the folder ``shard=n``
-    and holds the slots from ``n * shard_sequences``. A record is a
-    :data:`HEAD`, the tokens and two zero bytes.
+    each time it is computed, as a table read from files does: each partition
+    first gets as many tickets as its texts can need by their bytes, then its
+    texts are encoded, once. ``ranks`` is the content of a rank file of fewer
+    than 65,536 tokens. Each text is cut into sequences of ``length`` tokens,
+    the last one padded with 0. A null or empty text has none.
+
+    ``path`` must not exist yet. Each shard is one file, in the folder
+    ``shard=n``. A record is a :data:`HEAD`, the tokens and two zero bytes.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     encode = Encoder(ranks)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n = 0
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                tokens = encode(batch["text"].slice(at, 500).to_pylist())
-                n += sum(-(-len(t) // 2 // length) for t in tokens)
-        yield pa.RecordBatch.from_pydict({"task": [TaskContext.get().partitionId()], "n": [n]})
-
-    counts = dict(texts.mapInArrow(count, "task long, n long").collect())  # one row per partition
+    most = F.expr(f"coalesce(octet_length(text), 0) div {length} + 1")  # a token has a byte or more
+    needs = texts.groupBy(F.spark_partition_id().alias("task")).agg(F.sum(most).alias("n"))
     starts, total = {}, 0
-    for task in sorted(counts):
-        starts[task], total = total, total + counts[task]
+    for task, n in sorted(needs.collect()):  # one row per partition
+        starts[task], total = total, total + n
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = starts.get(TaskContext.get().partitionId(), 0)
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 ids = batch["doc_id"].slice(begin, 500).to_pylist()
-                tokens = encode(batch["text"].slice(begin, 500).to_pylist())
-                made = [
-                    (-1 if id is None else id, part, t[i : i + 2 * length])
-                    for id, t in zip(ids, tokens)
-                    for part, i in enumerate(range(0, len(t), 2 * length))
-                ]
-                slots = permute(np.arange(at, at + len(made)), total, key)
-                at += len(made)
-                heads = np.array([(s, d, p, len(t) // 2) for s, (d, p, t) in zip(slots.tolist(), made)], HEAD)
-                records = [h.tobytes() + t.ljust(2 * length, b"\0") for h, (_, _, t) in zip(heads, made)]
-                yield pa.RecordBatch.from_pydict({"slot": slots, "record": pa.array(records, pa.binary())})
-
-    shards = max(1, -(-total // shard_sequences))
-    records = texts.mapInArrow(number, "slot long, record binary")
-    records = records.withColumn("shard", F.expr(f"cast(slot div {shard_sequences} as int)"))
-    ordered = records.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "slot")
+                texts = batch["text"].slice(begin, 500).to_pylist()
+                rows, numbers = [], []
+                for id, text, tokens in zip(ids, texts, encode(texts)):
+                    for part, i in enumerate(range(0, len(tokens), 2 * length)):
+                        rows.append((-1 if id is None else id, part, tokens[i : i + 2 * length]))
+                        numbers.append(at + part)
+                    at += len((text or "").encode("utf-8", "surrogatepass")) // length + 1
+                tickets = permute(np.array(numbers, np.uint64), total, key)
+                heads = np.array([(s, d, p, len(t) // 2) for s, (d, p, t) in zip(tickets.tolist(), rows)], HEAD)
+                records = [h.tobytes() + t.ljust(2 * length, b"\0") for h, (_, _, t) in zip(heads, rows)]
+                yield pa.RecordBatch.from_pydict({"ticket": tickets, "record": pa.array(records, pa.binary())})
+
+    records = texts.mapInArrow(number, "ticket long, record binary")
+    records = records.withColumn("shard", F.expr(f"cast(ticket div {shard_tickets} as int)"))
+    ordered = records.repartitionById(max(1, -(-total // shard_tickets)), F.col("shard")).sortWithinPartitions("shard", "ticket")
     # the text writer puts bytes down as they are and ends each record with the separator
     ordered.select(F.col("record").cast("string"), "shard").write.partitionBy("shard").option("lineSep", "\0\0").text(path)
-    return total
 
 
 def read_shards(spark: SparkSession, path: str, length: int = 512) -> DataFrame:
-    """The sequences of all shards: ``slot``, ``doc_id``, ``part``, ``n_tokens`` and ``tokens``.
+    """The sequences of all shards: ``slot``, ``shard``, ``doc_id``, ``part``, ``n_tokens`` and ``tokens``.
 
     ``tokens`` holds 16-bit little-endian ids without padding. A text without
     ``doc_id`` has -1.
     """
     record = np.dtype([*HEAD.descr, ("tokens", f"V{2 * length}"), ("end", "V2")])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").option("recursiveFileLookup", "true").load(path)
+    files = files.select(F.regexp_extract("path", r"shard=(\d+)", 1).cast("long").alias("shard"), "length", "content")
+    firsts, slot = {}, 0
+    for shard, size in sorted(files.select("shard", "length").collect()):  # one row per shard
+        firsts[shard], slot = slot, slot + size // record.itemsize
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch["content"]:
+            for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
                 whole = np.frombuffer(content.as_buffer(), record)
                 for at in range(0, len(whole), 4096):
                     rows = whole[at : at + 4096]
-                    columns = {name: pa.array(np.ascontiguousarray(rows[name])) for name in HEAD.names}
+                    columns = {name: np.ascontiguousarray(rows[name]) for name in ("doc_id", "part", "n_tokens")}
                     tokens = [t.tobytes()[: 2 * n] for t, n in zip(rows["tokens"], rows["n_tokens"])]
-                    yield pa.RecordBatch.from_pydict({**columns, "tokens": pa.array(tokens, pa.binary())})
+                    slots = firsts[shard] + at + np.arange(len(rows))
+                    own = {"slot": slots, "shard": np.full(len(rows), shard)}
+                    yield pa.RecordBatch.from_pydict({**own, **columns, "tokens": pa.array(tokens, pa.binary())})
 
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
-    return files.mapInArrow(parse, "slot long, doc_id long, part int, n_tokens int, tokens binary")
+    return files.select("shard", "content").mapInArrow(
+        parse, "slot long, shard long, doc_id long, part int, n_tokens int, tokens binary"
+    )
 
 
 def sharded_documents(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
