@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from lagoon.llm.components import components
 from lagoon.llm.near_duplicates import candidate_pairs
@@ -75,14 +76,14 @@ def likeness(a: str, b: str) -> float:
     return float(weight[x == y].sum() / max(weight.sum(), 1e-9))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fingerprint(text: pd.Series) -> pd.Series:
     """Column of fingerprints of a text column."""
     rows = text.tolist()
     return pd.Series([f for at in range(0, len(rows), 500) for f in fingerprints(rows[at : at + 500])], dtype=object)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """Column of the likeness of two fingerprint columns."""
     return pd.Series([likeness(x or "", y or "") for x, y in zip(a, b)], dtype=float)

@@ -18,6 +18,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lagoon.llm.tables import join_totals, map_rows
 
@@ -136,7 +137,7 @@ def repeated_lines(
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("keys"))
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
+@F.pandas_udf(StructType().add("text", "string").add("n_lines", "long").add("n_dropped", "long"))
 def without_lines(text: pd.Series, keys: pd.Series) -> pd.DataFrame:
     """A text without the lines whose key hashes are listed, with the line counts."""
     rows = []

@@ -33,11 +33,11 @@ MERGES = """transform(array(aggregate(sequence(1, length(word)), sequence(0, len
         and array_position(cuts, e.until) = array_position(cuts, e.start) + 1), e -> e.id))[0]"""
 
 # best: for every position reached so far, the best score and the pieces that lead there
-BEST_PATH = """element_at(aggregate(sequence(1, length(word)), array(struct(0D as score, array() as ids)),
-    (best, i) -> concat(best, array(coalesce(array_max(transform(
+BEST_PATH = """element_at(aggregate(sequence(1, length(word)), cast(array(struct(0D as score, array() as ids)) as array<struct<score:double,ids:array<int>>>),
+    (best, i) -> cast(concat(best, array(coalesce(array_max(transform(
         filter(edges, e -> e.until = i and best[e.start].score is not null),
         e -> struct(best[e.start].score + e.score as score, concat(best[e.start].ids, array(e.id)) as ids))),
-        struct(cast(null as double) as score, cast(array() as array<int>) as ids))))), -1).ids"""
+        struct(cast(null as double) as score, cast(array() as array<int>) as ids)))) as array<struct<score:double,ids:array<int>>>)), -1).ids"""
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, merges: bool = True) -> DataFrame:
