@@ -15,10 +15,10 @@ from lagoon.session import read_table
 
 
 def order_baskets(lines: DataFrame) -> DataFrame:
-    """Per order: integer quantities ordered by line number, then value."""
+    """Per order: integer quantities ordered by line number, then value; missing ones are left out."""
     q = F.col("l_quantity").cast("bigint")
-    rows = lines.filter(F.col("l_quantity").isNotNull()).select("l_orderkey", F.struct(F.col("l_linenumber"), q.alias("q")).alias("e"))
-    return rows.groupBy("l_orderkey").agg(F.sort_array(F.collect_list("e")).getField("q").alias("quantities"))
+    rows = lines.select("l_orderkey", F.struct(F.col("l_linenumber"), q.alias("q")).alias("e"))
+    return rows.groupBy("l_orderkey").agg(F.filter(F.sort_array(F.collect_list("e")).getField("q"), lambda x: x.isNotNull()).alias("quantities"))
 
 
 def order_quantity_arrays(lines: DataFrame) -> DataFrame:
@@ -63,8 +63,8 @@ def event_type_count_values_job(spark: SparkSession, root: str) -> DataFrame:
 
 ORDER_QUANTITY_ARRAYS_SQL = """
 WITH b AS (
-  SELECT l_orderkey, list(CAST(trunc(l_quantity) AS BIGINT) ORDER BY l_linenumber NULLS FIRST, CAST(trunc(l_quantity) AS BIGINT)) AS q
-  FROM lineitem WHERE l_quantity IS NOT NULL GROUP BY l_orderkey
+  SELECT l_orderkey, coalesce(list(CAST(trunc(l_quantity) AS BIGINT) ORDER BY l_linenumber NULLS FIRST, CAST(trunc(l_quantity) AS BIGINT)) FILTER (WHERE l_quantity IS NOT NULL), []) AS q
+  FROM lineitem GROUP BY l_orderkey
 ), t AS (
   SELECT *, CAST(floor(len(q) / 3) AS BIGINT) AS n, list_slice(list_sort(q, 'DESC'), 1, 3) AS top3 FROM b
 )

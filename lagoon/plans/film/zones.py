@@ -50,11 +50,16 @@ def trust_film_csv(spark: SparkSession, raw_root: str, trusted_path: str) -> Dat
 
 # ------------------------------------------------------------ API source
 
+# landed by a crawler as .json, by Spark's text writer as .txt
+LANDED_JSON = "*.{json,txt}"
+
+
 def _parsed(body: Column) -> Column:
     """The film array of a body, or NULL if the body is not a JSON array."""
-    text = F.trim(body)
-    looks_like_array = F.startswith(text, F.lit("[")) & F.endswith(text, F.lit("]"))
-    return F.when(looks_like_array, F.from_json(body, ArrayType(MOVIE)))
+    # put in brackets, one array is a list of one value; a second array or trailing text makes it longer or invalid
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    one_array = body.rlike(r"^\s*\[") & (F.size(values) == 1)
+    return F.when(one_array, F.from_json(body, ArrayType(MOVIE)))
 
 
 def parse_movie_files(files: DataFrame) -> DataFrame:
@@ -64,7 +69,8 @@ def parse_movie_files(files: DataFrame) -> DataFrame:
     directly contain the file.
     """
     parsed = files.select("file_path", _parsed(F.col("body")).alias("_films"))
-    rows = parsed.filter(F.col("_films").isNotNull()).select("file_path", F.explode("_films").alias("_m"))
+    # the outer form keeps Spark from adding a filter that parses every body again
+    rows = parsed.select("file_path", F.posexplode_outer("_films").alias("_pos", "_m")).filter(F.col("_pos").isNotNull())
     rows = rows.select(*[F.col("_m").getField(c).alias(c) for c in MOVIE_FIELDS], "file_path")
     return add_file_lineage(rows).select(*TRUSTED_MOVIE_COLUMNS)
 
@@ -79,7 +85,7 @@ def quarantine_movie_files(files: DataFrame) -> DataFrame:
 
 def read_landed_movie_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """All landed JSON film files below ``raw_root`` as (file_path, body)."""
-    return scan_files(spark, raw_root, "*.json")
+    return scan_files(spark, raw_root, LANDED_JSON)
 
 
 def read_trusted_movies(

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
+# what the CSV reader puts for a quoted empty cell, before it becomes an empty string
+EMPTY = "\x00empty\x00"
+
+
 def all_strings(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 
@@ -44,10 +48,11 @@ def scan_csv_encoded(spark: SparkSession, path: str, schema: StructType, sep: st
 def scan_csv_recursive(spark: SparkSession, root: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
     """Every CSV file below ``root`` at any depth, all columns as strings.
 
-    Leading and trailing spaces are kept and no value is re-typed, so the
-    trusted copy holds exactly the landed text.
+    Spaces, line breaks within a cell and the difference between an empty and
+    a missing text are kept and no value is re-typed, so the trusted copy
+    holds exactly the landed text.
     """
-    return (
+    rows = (
         spark.read.schema(all_strings(columns))
         .option("header", True)
         .option("sep", sep)
@@ -56,13 +61,16 @@ def scan_csv_recursive(spark: SparkSession, root: str, columns: Sequence[str], s
         .option("ignoreTrailingWhiteSpace", False)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
+        .option("multiLine", True)
+        .option("emptyValue", EMPTY)
         .csv(root)
     )
+    return rows.select(*(F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) for c in columns))
 
 
 def scan_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
     """One row per line, or one row per file with ``whole``."""
-    return spark.read.option("wholetext", whole).text(path)
+    return spark.read.text(path, wholetext=whole)
 
 
 def scan_json_documents(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -81,6 +89,7 @@ def scan_json_arrays(spark: SparkSession, root: str, schema: StructType) -> Data
     return (
         spark.read.schema(with_corrupt)
         .option("recursiveFileLookup", True)
+        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(root)
@@ -95,10 +104,9 @@ def scan_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """
     base = root.rstrip("/") + "/"
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
+        spark.read.option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
-        .text(root)
+        .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("body"))
     )
     return files.select(relative_path(F.col("_abs"), base).alias("file_path"), "body")

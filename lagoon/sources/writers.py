@@ -71,20 +71,17 @@ def write_text_lines(df: DataFrame, line: str | Column, order: Sequence[Column |
     df.orderBy(*order).select(c.alias("value")).write.mode("overwrite").text(path)
 
 
-def write_json_batches(df: DataFrame, path: str, key: str, size: int = 100, buckets: int | None = None) -> None:
+def write_json_batches(df: DataFrame, path: str, key: str, size: int = 100, buckets: int = 16) -> None:
     """JSON array files of at most ``size`` records, each record in one file.
 
     Records are spread over hash buckets of the key; inside a bucket they
     are numbered in key order and cut into batches of ``size``. Each batch is
     one row holding its JSON array, written one row per file. A batch holds
-    at most ``size`` records, so no group grows with the data. ``buckets``
-    defaults to the number of rows divided by 100,000, at least 1.
+    at most ``size`` records, so no group grows with the data. Choose
+    ``buckets`` so that one task can sort a bucket.
     """
     from pyspark.sql import Window
 
-    if buckets is None:
-        n = df.count()
-        buckets = max(1, -(-n // 100_000))
     cols = df.columns
     bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets))
     numbered = df.withColumn("_b", bucket).withColumn(

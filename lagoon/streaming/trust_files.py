@@ -41,7 +41,7 @@ def start_trusting(
     trusted_path: str,
     quarantine_path: str,
     checkpoint_root: str,
-    pattern: str = "raw/api/json/movies/*/*/*/*.json",
+    pattern: str = "raw/api/json/movies/*/*/*/*.{json,txt}",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:

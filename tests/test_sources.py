@@ -105,7 +105,8 @@ def test_text_land_raw_views_and_tables(spark, scratch_dir):
     df = spark.createDataFrame([("one line",), ("two",)], "value string")
     folder = lake.land_raw(df, scratch_dir, "local", "text", "notes", dt.date(2025, 3, 1))
     assert readers.scan_text(spark, folder).count() == 2
-    assert readers.scan_text(spark, folder, whole=True).count() >= 1
+    df.coalesce(1).write.text(scratch_dir + "/one")
+    assert [r.value for r in readers.scan_text(spark, scratch_dir + "/one", whole=True).collect()] == ["one line\ntwo\n"]
     view = catalog.create_view(df, "notes_view")
     assert spark.sql("SELECT count(*) FROM notes_view").first()[0] == view.count() == 2
     t = catalog.create_table_as(df, "notes_table", scratch_dir + "/notes_table")
