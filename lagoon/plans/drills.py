@@ -73,7 +73,7 @@ SELECT l_orderkey, q AS quantities,
        list_sort(list_distinct(q), 'DESC') AS distinct_desc,
        [list_slice(q, 1, n), list_slice(q, n + 1, 2 * n), list_slice(q, 2 * n + 1, 3 * n)] AS thirds,
        CASE WHEN len(top3) > 0 THEN CAST(CAST((2 * list_sum(top3) * 100 + len(top3)) // (2 * len(top3)) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) END AS best3_mean,
-       CAST(list_sum(q) AS BIGINT) AS delimited_sum
+       CAST(coalesce(list_sum(q), 0) AS BIGINT) AS delimited_sum
 FROM t
 """
 
