@@ -35,11 +35,11 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and values of a text; a null or empty one has only its statistics."""
     text = text or ""
     raw = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-    found = sketches.shingle_hashes(text, 1)
-    n_words, lines = len(text.split()), text.split("\n")
+    each, lines = sketches.word_hashes(text), text.split("\n")
+    n_words, found = len(each), sketches.run_hashes(each, 1)
     shares = list(np.bincount(CLASSES[raw], minlength=N_CLASSES) / max(1, len(raw)))
     shares.append(1 - len(found) / max(1, n_words))
-    shares.append(1 - len(sketches.shingle_hashes(text, 3)) / max(1, n_words - 2))
+    shares.append(1 - len(sketches.run_hashes(each, 3)) / max(1, n_words - 2))
     shares.append(1 - len(set(lines)) / len(lines))
     shares.append(min(1.0, len(raw) / max(1, n_words) / 20))
     shares.append(min(1.0, np.log1p(n_words) / 12))

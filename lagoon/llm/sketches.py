@@ -34,13 +34,22 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words, in their order."""
+    found = words(text)
+    return np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+
+
 def shingle_hashes(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's runs of ``size`` words.
 
     A text with fewer words is one run; a text without words has none.
     """
-    found = words(text)
-    each = np.fromiter(map(_HASHES.__getitem__, found), np.uint64, len(found))
+    return run_hashes(word_hashes(text), size)
+
+
+def run_hashes(each: np.ndarray, size: int) -> np.ndarray:
+    """The same from the hashes of the words."""
     if not len(each):
         return each
     runs = max(1, len(each) - size + 1)
