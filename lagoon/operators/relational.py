@@ -302,22 +302,25 @@ def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
 def exact_median_by(df: DataFrame, keys: Sequence[str], c: str, name: str = "median") -> DataFrame:
     """Exact median of ``c`` per group (mean of the two middle values if even).
 
-    Rows are globally ranked in (keys, value) order by :func:`global_rank`;
-    a per-group count and first rank (one row per group) locate the one or
-    two middle positions, and only those rows are kept. No group's values
-    are ever collected into a single task.
+    Equal values are counted first, with partial counts on the map side, so a
+    value that a large part of the rows share is one row from then on. The
+    distinct values are range-sorted, and running sums of their counts tell
+    which of them hold the middle positions. No group's values are ever
+    collected into a single task.
     """
-    vals = df.select(*keys, c).filter(F.col(c).isNotNull())
-    ranked = global_rank(vals, [*keys, c], "_pos", "bigint")
-    if keys:
-        bounds = ranked.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-        joined = ranked.join(bounds, list(keys))
-    else:
-        bounds = ranked.agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_start"))
-        joined = with_scalars(ranked, bounds)
-    lo = F.col("_start") + F.floor((F.col("_n") - 1) / 2)
-    hi = F.col("_start") + F.floor(F.col("_n") / 2)
-    mids = joined.filter((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    def earlier(window) -> Column:
+        return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    counts = df.filter(F.col(c).isNotNull()).groupBy(*keys, c).agg(F.count(F.lit(1)).alias("_n"))
+    ordered = cut_lineage(counts.orderBy(*keys, c).withColumn("_p", F.spark_partition_id()))
+    parts = ordered.groupBy("_p").agg(F.sum("_n").alias("_n"))
+    offsets = parts.select("_p", earlier(Window.orderBy("_p")).alias("_off"))
+    placed = ordered.withColumn("_at", earlier(Window.partitionBy("_p").orderBy(*keys, c))).join(F.broadcast(offsets), "_p")
+    placed = placed.select(*keys, c, "_n", (F.col("_off") + F.col("_at")).alias("_at"))
+    bounds = placed.groupBy(*keys).agg(F.sum("_n").alias("_all"), F.min("_at").alias("_start"))
+    joined = placed.join(bounds, list(keys)) if keys else with_scalars(placed, bounds)
+    first, last = F.col("_at") - F.col("_start"), F.col("_at") - F.col("_start") + F.col("_n") - 1
+    mids = joined.filter((first <= F.floor(F.col("_all") / 2)) & (last >= F.floor((F.col("_all") - 1) / 2)))
     return mids.groupBy(*keys).agg(F.avg(c).alias(name))
 
 

@@ -5,6 +5,7 @@ Python computation over the same rows.
 """
 
 import random
+import statistics
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -60,6 +61,14 @@ def test_exact_median_under_skew(spark):
         assert got[g] == (vals[(n - 1) // 2] + vals[n // 2]) / 2
 
 
+def test_exact_median_counts_a_frequent_value_before_sorting(spark):
+    values = [5.0] * 400 + [float(i % 97) for i in range(800)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(6)
+    assert exact_median_by(df, [], "v").first().median == statistics.median(values)
+    plan = exact_median_by(df, [], "v")._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().apply(0).rdd().count() == len(set(values))
+
+
 def test_global_rank_is_exact_under_many_coalesced_partitions(spark):
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "64")
