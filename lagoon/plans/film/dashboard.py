@@ -55,7 +55,7 @@ def popular_franchises(fact: DataFrame, genres: DataFrame, franchises: DataFrame
     """Per genre, the ``n`` franchises with the highest mean film popularity."""
     rows = fact.filter((F.col("source") == "api") & F.col("franchise_id").isNotNull())
     per = rows.groupBy("genre_id", "franchise_id").agg(
-        F.count_distinct("film_id").alias("films"), F.avg("popularity").alias("mean_popularity")
+        F.count(F.lit(1)).alias("films"), F.avg("popularity").alias("mean_popularity")
     )
     top = top_n_per_group(per, ["genre_id"], [F.col("mean_popularity").desc_nulls_last(), F.col("franchise_id").asc()], n)
     names = franchises.groupBy("franchise_id").agg(F.min("franchise").alias("franchise"))
@@ -127,7 +127,7 @@ def popularity_by_decade(fact: DataFrame, dates: DataFrame, genres: DataFrame) -
     """Films, mean popularity and mean votes per release decade and genre."""
     rows = fact.filter(F.col("release_date").isNotNull()).join(dates.select("release_date", "decade"), "release_date")
     per = rows.groupBy("decade", "genre_id").agg(
-        F.count_distinct("source", "film_id").alias("films"),
+        F.count(F.lit(1)).alias("films"),
         F.avg("popularity").alias("mean_popularity"),
         F.avg("votes").alias("mean_votes"),
     )
@@ -163,7 +163,7 @@ def film_count(fact: DataFrame) -> DataFrame:
 
 def genre_share(fact: DataFrame, genres: DataFrame) -> DataFrame:
     """Films per genre and their share of all films (a film in both genres counts in both)."""
-    per = fact.groupBy("genre_id").agg(F.count_distinct("source", "film_id").alias("films"))
+    per = fact.groupBy("genre_id").agg(F.count(F.lit(1)).alias("films"))
     total = film_count(fact).select(F.col("films").alias("_total"))
     out = with_scalars(per, total).join(genre_names(genres), "genre_id", "left")
     return out.select("genre_id", "genre", "films", (F.col("films") / F.col("_total")).alias("share"))

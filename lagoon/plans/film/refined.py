@@ -49,37 +49,42 @@ def _whole(c: str, t: str) -> Column:
     return F.when(F.col(c).rlike(r"^[+-]?[0-9]+$"), F.col(c).try_cast(t))
 
 
-def csv_films(credits: DataFrame) -> DataFrame:
-    """One typed row per film of the CSV dump.
+def csv_titles(credits: DataFrame, key: str, years: dict[str, str]) -> DataFrame:
+    """One typed row per title of a CSV dump of credit lines.
 
-    The text \\N becomes NULL; ids are 'tt' + digits (other lines are
-    dropped). Film fields repeat on every credit line; each takes its
-    largest non-null value among the film's lines.
+    ``key`` names the id column; ``years`` maps each year column of the result
+    to its column in the dump. The text \\N becomes NULL; ids are 'tt' + digits (other lines are
+    dropped). Title fields repeat on every credit line; each takes its
+    largest non-null value among the title's lines.
     """
-    clean = sentinel_to_null(credits.select(*FILM_FIELDS)).withColumn("film_id", parse_prefixed_id("id")).filter(
-        F.col("film_id").isNotNull()
-    )
+    clean = sentinel_to_null(credits.select(*dict.fromkeys([*FILM_FIELDS, *years.values()]))).withColumn(
+        key, parse_prefixed_id("id")
+    ).filter(F.col(key).isNotNull())
     # Repeated credit lines collapse in a hash aggregate first (map-side, so a
-    # film with millions of lines sends few rows); the per-film maxima then
+    # title with millions of lines sends few rows); the per-title maxima then
     # run over the small de-duplicated set. The text maxima are written as
     # max_by(c, c) so the optimizer keeps the two aggregates apart instead of
     # folding them into one sort-based aggregate over every line.
     versions = clean.drop("id").distinct()
-    per_film = versions.groupBy("film_id").agg(
+    per_title = versions.groupBy(key).agg(
         F.max_by("tituloPincipal", "tituloPincipal").alias("title"),
         F.max_by("tituloOriginal", "tituloOriginal").alias("original_title"),
-        F.max(_whole("anoLancamento", "int")).alias("release_year"),
+        *[F.max(_whole(c, "int")).alias(name) for name, c in years.items()],
         F.max(_whole("tempoMinutos", "int")).alias("runtime_minutes"),
         F.max(F.col("notaMedia").try_cast("double")).alias("rating"),
         F.max(_whole("numeroVotos", "bigint")).alias("votes"),
         F.max_by("genero", "genero").alias("_genero"),
     )
-    return per_film.select(
-        "film_id", "title", "original_title", "release_year", "runtime_minutes", "rating", "votes",
-        split_list("_genero", ",").alias("genres"),
+    return per_title.select(
+        key, "title", "original_title", *years, "runtime_minutes", "rating", "votes", split_list("_genero", ",").alias("genres")
     )
 
 
+def csv_films(credits: DataFrame) -> DataFrame:
+    """One typed row per film of the CSV dump."""
+    return csv_titles(credits, "film_id", {"release_year": "anoLancamento"})
+
+
 def _api_genre_rows(snapshot: DataFrame) -> DataFrame:
     """API films with their positional (genre id, genre name) pairs."""
     pairs = zip_to_shorter("id_genres", "genres")
@@ -307,11 +312,16 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def star_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six unified star tables computed from the tables under ``root``."""
+    """The six unified star tables computed from the tables under ``root``.
+
+    The inputs that several tables share are checkpointed, so a question that
+    joins them reads each source once.
+    """
     from lagoon.plans.film.snapshot import latest_movie_snapshot
 
     api, credits = _inputs(spark, root)
-    return build_star(latest_movie_snapshot(api), csv_films(credits))
+    snapshot, films = cut_lineage(latest_movie_snapshot(api)), cut_lineage(csv_films(credits))
+    return build_star(snapshot, films, cut_lineage(rating_fact(snapshot, films)))
 
 
 def csv_films_job(spark: SparkSession, root: str) -> DataFrame:
@@ -359,7 +369,7 @@ def refine_per_source_job(spark: SparkSession, root: str) -> DataFrame:
     api, credits = _inputs(spark, root)
     base = work_folder(spark, "refine_per_source")
     counts = []
-    for name, df in refine_per_source(latest_movie_snapshot(api), credits).items():
+    for name, df in refine_per_source(cut_lineage(latest_movie_snapshot(api)), credits).items():
         write_parquet(df, f"{base}/{name}")
         counts.append(
             spark.read.parquet(f"{base}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -19,6 +19,9 @@ FILM_CSV_COLUMNS = [
     "profissao", "titulosMaisConhecidos",
 ]
 
+# The series dump also says when a series ended.
+SERIES_CSV_COLUMNS = [*FILM_CSV_COLUMNS[:4], "anoTermino", *FILM_CSV_COLUMNS[4:]]
+
 # One film record of the API files.
 MOVIE = StructType(
     [

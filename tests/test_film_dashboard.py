@@ -1,12 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lagoon.plans.film import api, dashboard
+from lagoon.plans.film import api, artists, dashboard, series
 from tests.oracle import assert_same
 
 CASES = [
     ("curate_api_films", api.curate_api_films_job, api.CURATE_API_FILMS_SQL),
     ("curate_franchises", api.curate_franchises_job, api.CURATE_FRANCHISES_SQL),
+    ("curate_series", api.curate_series_job, api.CURATE_SERIES_SQL),
+    ("ingest_series_csv", series.ingest_series_csv_job, series.INGEST_SERIES_CSV_SQL),
+    ("artist_filmographies", artists.artist_filmographies_job, artists.ARTIST_FILMOGRAPHIES_SQL),
     ("top_rated_series", api.top_rated_series_job, api.TOP_RATED_SERIES_SQL),
     ("popular_franchises", dashboard.popular_franchises_job, dashboard.POPULAR_FRANCHISES_SQL),
     ("wars_depicted_by_year", dashboard.wars_depicted_by_year_job, dashboard.WARS_DEPICTED_BY_YEAR_SQL),
@@ -69,3 +72,21 @@ def test_one_genre_extract_is_a_subset(spark, sf001):
     assert crime.filter(~F.array_contains("id_genres", 80)).count() == 0
     assert crime.filter(F.array_contains("id_genres", 10752)).count() == 0
     assert crime.select("movie_id").exceptAll(both.select("movie_id")).count() == 0
+
+
+def test_artists_without_birth_year_and_with_equal_titles(spark):
+    # credit lines made up for this test
+    columns = "id string, tituloPincipal string, anoLancamento string, notaMedia string, nomeArtista string, anoNascimento string, titulosMaisConhecidos string"
+    films = [
+        ("tt1", "Dune", "1984", "6.0", "Ann", "\\N", "tt1, tt2,tt9"),
+        ("tt1", "Dune", "1984", "6.0", "Ann", "\\N", "tt1, tt2,tt9"),
+        ("tt2", "Dune", "2021", "8.0", "Ann", "1950", "\\N"),
+        ("tt3", "Solo", "\\N", "\\N", "\\N", "1950", "tt1"),
+    ]
+    series = [("tt1", "Other", "1990", "9.0", "Ann", None, None)]
+    made = artists.artist_filmographies(spark.createDataFrame(films, columns), spark.createDataFrame(series, columns)).collect()
+    rows = {(r.name, r.birth_year): tuple(r)[2:] for r in made}
+    assert rows == {
+        ("Ann", None): (1, 1, 1984, 1990, 7.5, ["Dune", "Dune"]),
+        ("Ann", 1950): (1, 0, 2021, 2021, 8.0, []),
+    }
