@@ -5,15 +5,18 @@ sets collapse to one class first. Classes that agree in a whole band of
 registers are compared: the likelihood of all their registers gives an
 estimate of the similarity, and the full sets of word runs decide.
 
-A band value that many classes share is cut into small chunks. The classes of
-a chunk are compared with each other, and all classes of the value with its
-hub, the class that meets most others in all bands. A large group of
-edited copies is so joined through its common original, without all pairs.
+A band value that many classes share is first cut into small chunks. The
+classes of a chunk are compared with each other, and all classes of the value
+with its hub, the class that meets most others in all bands. Most large groups
+of edited copies are so joined through their common original. Where a value
+still holds classes of several groups, all of its classes are compared, in
+blocks of bounded size that any number of tasks can share.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +26,8 @@ from lagoon.llm.components import components
 from lagoon.llm.tables import join_totals, map_rows
 from lagoon.session import cut_lineage
 
+BLOCK = 256  # classes in one half of a block
+BLOCK_BYTES = 1 << 24  # of their sets
 PAIRS = """explode(flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x as a, y as b)))))"""
 
 
@@ -65,9 +70,12 @@ def near_duplicate_groups(
     classes = cut_lineage(classes.select("content", "first.*"))
     width = 2 * band
     values = f"transform(sequence(0, {registers // band - 1}), i -> xxhash64(i, substring(registers, i * {width} + 1, {width})))"
-    pairs = candidate_pairs(classes.select(F.col("doc_id").alias("id"), F.explode(F.expr(values)).alias("value")), chunk)
-    links = _confirmed(_likely(pairs, classes, similarity), texts, words, similarity)
-    found = components(links).select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
+    shared = classes.select(F.col("doc_id").alias("id"), F.explode(F.expr(values)).alias("value"))
+    links = _confirmed(_likely(candidate_pairs(shared, chunk), classes, similarity), texts, words, similarity)
+    found = components(links)
+    rest = cut_lineage(unsettled(shared, found, chunk))
+    found = components(found.union(_links_in_blocks(rest, texts, words, similarity)))
+    found = found.select(F.col("a").alias("doc_id"), F.col("b").alias("component_id"))
     of_class = classes.join(found, "doc_id", "left").select(
         "content", F.coalesce("component_id", "doc_id").alias("component_id")
     )
@@ -78,7 +86,11 @@ def near_duplicate_groups(
 
 
 def candidate_pairs(rows: DataFrame, chunk: int = 4) -> DataFrame:
-    """Distinct pairs (``a`` < ``b``) of ids to compare, given the band values (``id``, ``value``) of each id."""
+    """Distinct pairs (``a`` < ``b``) of ids to compare first, given the band values (``id``, ``value``) of each id.
+
+    Pairs are left out only in values of more than ``2 * chunk`` ids;
+    :func:`unsettled` tells which of these need all their pairs.
+    """
     sizes = rows.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
     shared = cut_lineage(join_totals(rows, sizes, "value"))
     part = F.expr(f"if(n > {2 * chunk}, pmod(xxhash64(value, id), ceil(n / {chunk})), 0)")
@@ -92,6 +104,70 @@ def candidate_pairs(rows: DataFrame, chunk: int = 4) -> DataFrame:
     return near.union(around).distinct()
 
 
+def unsettled(rows: DataFrame, found: DataFrame, chunk: int = 4) -> DataFrame:
+    """The crowded band values that hold ids of several components: ``id``, ``value`` and ``root``, the id's component.
+
+    ``found`` are the components after the pairs of :func:`candidate_pairs`.
+    """
+    rooted = rows.join(found.select(F.col("a").alias("id"), "b"), "id", "left")
+    rooted = rooted.select("id", "value", F.coalesce("b", "id").alias("root"))
+    mixed = rooted.groupBy("value").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return join_totals(rooted, mixed.where(f"n > {2 * chunk} and low < high").select("value"), "value")
+
+
+def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) that join the components of :func:`unsettled` rows, from the full sets of all pairs in a value.
+
+    The ids of a value are dealt into parts, and every two parts meet in one
+    block. A block returns each id at most once, with the smallest id that it
+    reaches there.
+    """
+    percent = round(similarity * 10_000)
+
+    def hashed(rows: dict[str, list]) -> dict[str, list]:
+        return {"id": rows["id"], "hashes": [sketches.shingle_hashes(text, words).tobytes() for text in rows["text"]]}
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("id")
+        ids, roots = block["id"].to_numpy(), block["root"].to_numpy()
+        common, sizes = common_counts([np.frombuffer(x, np.uint64) for x in block["hashes"].to_pylist()])
+        near = 10_000 * common >= percent * (sizes[:, None] + sizes - common)
+        near &= roots[:, None] != roots
+        least, before = np.arange(len(ids)), None
+        while not np.array_equal(least, before):
+            before = least
+            least = np.minimum(before, np.where(near, before, len(ids)).min(axis=1))
+        joined = least < np.arange(len(ids))
+        return pa.table({"a": ids[joined], "b": ids[least[joined]]})
+
+    wanted = texts.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
+    sets = cut_lineage(map_rows(wanted.select(F.col("doc_id").alias("id"), "text"), hashed, "id long, hashes binary"))
+    sized = rows.join(sets.select("id", F.length("hashes").alias("bytes")), "id")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
+    dealt = join_totals(rows, sized.groupBy("value").agg(parts), "value").withColumn("part", F.expr("pmod(xxhash64(value, id), parts)"))
+    others = F.expr("filter(sequence(0, parts - 1), i -> i != part or parts = 1)")
+    dealt = dealt.select("id", "root", "value", "part", F.explode(others).alias("other"))
+    blocks = dealt.select("id", "root", "value", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
+    return blocks.join(sets, "id").groupBy("value", "i", "j").applyInArrow(compare, "a long, b long").distinct()
+
+
+def common_counts(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many members every two of the sets have in common, and the size of each set."""
+    sizes = np.array([len(s) for s in sets])
+    _, member, n = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, often = np.repeat(np.arange(len(sets)), sizes), n > 1
+    owner, member = owner[often[member]], (np.cumsum(often) - 1)[member[often[member]]]
+    order = np.argsort(member, kind="stable")
+    owner, member = owner[order], member[order]
+    common = np.zeros((len(sets), len(sets)))
+    for low in range(0, int(often.sum()), 2048):  # bounds the working matrix for long texts
+        own = slice(*np.searchsorted(member, [low, low + 2048]))
+        has = np.zeros((len(sets), 2048), np.float32)
+        has[owner[own], member[own] - low] = 1
+        common += has @ has.T
+    return common, sizes
+
+
 def _likely(pairs: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose registers make the similarity likely, within four standard errors."""
 

@@ -25,6 +25,27 @@ def test_crowded_band_values_are_joined_by_their_hub(spark):
     assert {r.component_id for r in groups.collect()} == {0}
 
 
+def test_large_groups_near_the_threshold_match_all_pairs(spark):
+    # made-up texts: edited copies of one text, each pair about as alike as the threshold asks
+    random_words, texts = random.Random(5), []
+    for i in range(700):
+        edited = [f"w{j}" for j in range(300)]
+        for j in random_words.sample(range(300), 5):
+            edited[j] = f"new{i}-{j}"
+        texts.append((i, " ".join(edited)))
+    sets = [set(sketches.shingle_hashes(text, 3).tolist()) for _, text in texts]
+    expected = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            common = len(x & sets[j])
+            if expected[i] != expected[j] and common >= 0.85 * (len(x) + len(sets[j]) - common):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if c == high else c for c in expected]
+    assert max(Counter(expected).values()) > 100
+    groups = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string"), words=3, similarity=0.85)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == dict(enumerate(expected))
+
+
 def test_register_estimate_is_close_to_the_similarity():
     factors = sketches.multipliers(400)
     a, b = np.arange(1000, dtype=np.uint64), np.arange(200, 1200, dtype=np.uint64)
