@@ -21,9 +21,11 @@ from lagoon.llm.near_duplicates import candidate_pairs
 from lagoon.llm.tables import map_rows
 from lagoon.session import cut_lineage
 
-SEGMENT = 512  # a walk starts anew after so many characters, so walks of one text run side by side
+COINS = 4096  # steps whose coins are drawn at once
 SAMPLES = 16  # per doubling
 OCTAVES = 40
+TOP_BIT = np.uint32(31)
+BATCH = 1 << 24  # characters walked side by side
 
 
 def _places() -> np.ndarray:
@@ -34,6 +36,12 @@ def _places() -> np.ndarray:
     return np.sort(random.integers(low[:, None], high[:, None], (OCTAVES, SAMPLES)), axis=1).ravel()
 
 
+def _coins(block: int) -> np.ndarray:
+    """Odd multipliers of ``COINS`` steps; the top bit of a character's product is its coin."""
+    random = np.random.default_rng((12, block))
+    return random.integers(0, 2**31, COINS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+
 def fingerprints(texts: list[str | None]) -> list[str]:
     """Fingerprints (hex) of several texts; that of a null or empty text is empty.
 
@@ -42,26 +50,27 @@ def fingerprints(texts: list[str | None]) -> list[str]:
     """
     texts = [text or "" for text in texts]
     places = _places()
-    coins = np.random.default_rng(12).integers(0, 2**31, 2 * SEGMENT, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
     lengths = np.array([len(text) for text in texts], np.int64)
     codes = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    begins = np.cumsum(lengths + 1) - lengths - 1
     counts = [SAMPLES * n.bit_length() for n in lengths.tolist()]
-    owner = np.repeat(np.arange(len(texts)), counts)
-    sampled = np.concatenate([places[:n] for n in counts] or [places[:0]])
-    inside = sampled < lengths[owner]
-    out = np.zeros(len(sampled), np.uint8)
-    segment = begins[owner[inside]] + sampled[inside] // SEGMENT * SEGMENT
-    starts, lane = np.unique(segment, return_inverse=True)
-    ends = (begins + lengths)[np.searchsorted(begins, starts, "right") - 1]
-    seen = np.zeros((2 * SEGMENT, len(starts)), np.uint8)
-    at = starts.copy()
-    for step in range(2 * SEGMENT if len(starts) else 0):
+    order = np.argsort(-lengths, kind="stable")  # walks that are over are the last ones
+    at = (np.cumsum(lengths + 1) - lengths - 1)[order]
+    seen = np.zeros((max(counts, default=0), len(texts)), np.uint8)
+    step, coins = 0, []
+    for row, place in enumerate(places[: len(seen)].tolist()):
+        at = at[: np.count_nonzero(lengths > place)]
+        if not len(at):
+            break
+        while step < 2 * place:
+            if step % COINS == 0:
+                coins = _coins(step // COINS)
+            now = coins[step % COINS : step % COINS + 2 * place - step]
+            for coin in now:
+                at += codes.take(at) * coin >> TOP_BIT  # the 0 after a text holds its walk
+            step += len(now)
         char = codes[at]
-        seen[step] = np.where(char == 0, 0, (char * np.uint32(2654435761) >> np.uint32(24)) | 1)
-        at += (char * coins[step]) >> np.uint32(31)
-        np.minimum(at, ends, out=at)
-    out[inside] = seen[2 * (sampled[inside] % SEGMENT), lane]
+        seen[row, order[: len(at)]] = np.where(char == 0, 0, (char * np.uint32(2654435761) >> np.uint32(24)) | 1)
+    out = np.concatenate([seen[:n, i] for i, n in enumerate(counts)] or [np.zeros(0, np.uint8)])
     packed, stops = out.tobytes(), np.cumsum(counts).tolist()
     return [packed[stop - n : stop].hex() for stop, n in zip(stops, counts)]
 
@@ -80,7 +89,9 @@ def likeness(a: str, b: str) -> float:
 def fingerprint(text: pd.Series) -> pd.Series:
     """Column of fingerprints of a text column."""
     rows = text.tolist()
-    return pd.Series([f for at in range(0, len(rows), 500) for f in fingerprints(rows[at : at + 500])], dtype=object)
+    batch = np.cumsum([len(row or "") for row in rows], dtype=np.int64) // BATCH
+    cuts = [0, *(np.flatnonzero(np.diff(batch)) + 1).tolist(), len(rows)]
+    return pd.Series([f for low, high in zip(cuts, cuts[1:]) for f in fingerprints(rows[low:high])], dtype=object)
 
 
 @F.pandas_udf(DoubleType())

@@ -81,7 +81,12 @@ def test_fingerprints_follow_edits(spark, docs):
     text = "".join(random.Random(1).choices("abcdefghijklmnop ", k=3000))
     edited = text[:500] + "XY" + text[500:2000] + text[2003:]
     marks = fingerprints.fingerprints([text, edited, text[::-1], "", None])
-    assert fingerprints.likeness(marks[0], marks[1]) > 0.7 and fingerprints.likeness(marks[0], marks[2]) < 0.3
+    assert fingerprints.likeness(marks[0], marks[1]) > 0.9 and fingerprints.likeness(marks[0], marks[2]) < 0.3
+    near = []
+    for seed in range(20):
+        text = "".join(random.Random(seed).choices("abcdefghijklmnop ", k=12_000))
+        near.append(fingerprints.likeness(*fingerprints.fingerprints([text, text[:100] + "twenty letters added" + text[100:]])))
+    assert np.mean(near) > 0.5  # unrelated texts have 0.1
     assert marks[3] == marks[4] == "" and fingerprints.likeness("", "") == 1
     rows = {r.doc_id: r.component_id for r in fingerprints.edited_copies(docs.where("doc_id not in (6, 9)"), most_edits=6).collect()}
     assert rows == {1: 1, 2: 2, 3: 1, 4: 4, 5: 5, 7: 7, 8: 8}
