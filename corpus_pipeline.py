@@ -16,7 +16,7 @@ from lagoon.llm.mixing import mixed_rows
 from lagoon.llm.near_duplicates import near_duplicate_groups
 from lagoon.llm.quality_model import held_out, scorer, train
 from lagoon.llm.sentencepieces import encode_documents, model_file
-from lagoon.session import work_folder
+from lagoon.session import cut_lineage, work_folder
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -26,8 +26,13 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave lines that ten or more documents share only in the first of them."""
-    cleaned = drop_repeated_lines(docs, keep_first=True)
+    """Leave lines that ten or more documents share, and those of 50 words that two share, only in the first of them.
+
+    Near-copies go before that. They would lose the lines they share and
+    stay as fragments, which no longer resemble the first copy.
+    """
+    docs = keep_one_of_near_copies(spark, docs, sf_dir)
+    cleaned = drop_repeated_lines(docs, keep_first=True, passage_words=50)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
@@ -36,7 +41,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group of near-copies."""
     groups = near_duplicate_groups(docs)
-    copies = groups.where("component_id < doc_id").select("doc_id").distinct()
+    copies = cut_lineage(groups.where("component_id < doc_id").select("doc_id").distinct())
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -105,7 +105,12 @@ def _long(key: bytes, min_chars: int) -> bool:
 
 
 def repeated_lines(
-    docs: DataFrame, min_documents: int = 10, min_chars: int = 1, keep_first: bool = False, filter_bits: int = 1 << 26
+    docs: DataFrame,
+    min_documents: int = 10,
+    min_chars: int = 1,
+    keep_first: bool = False,
+    filter_bits: int = 1 << 26,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """The lines that each document has to lose: ``doc_id`` and ``keys``, hashes of line keys.
 
@@ -113,6 +118,8 @@ def repeated_lines(
     key and the key has at least ``min_chars`` characters. With
     ``keep_first``, the document with the smallest ``doc_id`` keeps it.
     ``filter_bits``, a power of two, is the size of each Bloom filter.
+    Lines of ``passage_words`` words or more are lost if only two documents
+    hold them; by default there is no such rule.
     Rows without ``doc_id`` are not counted.
     """
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
@@ -121,17 +128,22 @@ def repeated_lines(
     def suspects(rows: dict[str, list]) -> dict[str, list]:
         seen = SeenTwice(8)
         seen.bits, seen.twice = filter_bits, shared.value
-        ids, keys = [], []
+        ids, keys, passages = [], [], []
         for id, text in zip(rows["doc_id"], rows["text"]):
             own = [k for k in set(line_keys(text)) if _long(k, min_chars)]
             for i in np.flatnonzero(seen.repeated(_hashes(own))):
                 ids.append(id)
                 keys.append(xxhash.xxh3_128_digest(own[i]))
-        return {"doc_id": ids, "line": keys}
-
-    found = map_rows(texts, suspects, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, line binary")
-    counted = found.groupBy("line").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
-    lost = join_totals(found, counted.where(f"n >= {min_documents}"), "line")
+                if passage_words:
+                    passages.append(len(own[i].split()) >= passage_words)
+        return {"doc_id": ids, "line": keys, "passage": passages}
+
+    schema, totals, shared_by_enough = "line binary", [F.count("*").alias("n"), F.min("doc_id").alias("first")], f"n >= {min_documents}"
+    if passage_words:
+        schema, shared_by_enough = f"{schema}, passage boolean", f"{shared_by_enough} or (n > 1 and long)"
+        totals.append(F.bool_or("passage").alias("long"))
+    found = map_rows(texts, suspects, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {schema}")
+    lost = join_totals(found, found.groupBy("line").agg(*totals).where(shared_by_enough), "line")
     if keep_first:
         lost = lost.where("doc_id > first")
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("keys"))

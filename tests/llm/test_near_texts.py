@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+import corpus_pipeline
 from lagoon.llm import fingerprints, sketches
 from lagoon.llm.components import components
 from lagoon.llm.line_dedup import drop_repeated_lines, line_keys
@@ -77,6 +78,17 @@ def test_shared_lines_match_plain_counting(spark, docs):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_shared_passages_stay_once_and_copies_leave_no_fragments(spark):
+    # made-up texts: 12 copies of one text, each with another line edited, and a different text with one of its lines
+    lines = [" ".join(f"w{i}-{j}" for j in range(60)) for i in range(12)]
+    texts = [(i, "\n".join(x + " edited" * (i == j) for j, x in enumerate(lines))) for i in range(12)]
+    own = " ".join(f"own{j}" for j in range(90))
+    rows = spark.createDataFrame([*texts, (20, f"{own}\n{lines[5]}\nshort line"), (21, "short line")], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_shared_lines, corpus_pipeline.keep_one_of_near_copies):
+        rows = stage(spark, rows, "")
+    assert {r.doc_id: r.text for r in rows.collect()} == {0: texts[0][1], 20: f"{own}\nshort line", 21: "short line"}
+
+
 def test_fingerprints_follow_edits(spark, docs):
     text = "".join(random.Random(1).choices("abcdefghijklmnop ", k=3000))
     edited = text[:500] + "XY" + text[500:2000] + text[2003:]
