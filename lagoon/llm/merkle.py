@@ -145,7 +145,7 @@ def merkle_manifest(docs: DataFrame, claimed: Column | None = None) -> DataFrame
     own = {name: F.col(name) for name in FIELDS}
     changed = F.lit(None).cast("string") if claimed is None else F.when(claimed.isNotNull(), leaf(own | {"text": claimed}))
     source = F.col("source").cast("string")
-    rows = docs.select("doc_id", source.alias("source"), leaf(own).alias("leaf"), changed.alias("claimed"))
+    rows = cut_lineage(docs.select("doc_id", source.alias("source"), leaf(own).alias("leaf"), changed.alias("claimed")))
     ranked = global_rank(rows, [F.col(c).asc_nulls_first() for c in ("source", "doc_id", "leaf")], dtype="long")
     # a null source needs a key that no text has
     ranked = ranked.withColumn("key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
