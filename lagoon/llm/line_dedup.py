@@ -111,6 +111,7 @@ def repeated_lines(
     keep_first: bool = False,
     filter_bits: int = 1 << 26,
     passage_words: int | None = None,
+    copy_share: float | None = None,
 ) -> DataFrame:
     """The lines that each document has to lose: ``doc_id`` and ``keys``, hashes of line keys.
 
@@ -120,6 +121,10 @@ def repeated_lines(
     ``filter_bits``, a power of two, is the size of each Bloom filter.
     Lines of ``passage_words`` words or more are lost if only two documents
     hold them; by default there is no such rule.
+    With ``copy_share``, a document is a copy of an earlier one if several of
+    its lost lines go back to that one and make up this share of its words, or
+    a single line half of them. It keeps these lines, so that a search for
+    near-copies can find it.
     Rows without ``doc_id`` are not counted.
     """
     texts = docs.where("doc_id is not null").select("doc_id", F.col("text").cast("string").alias("text"))
@@ -128,24 +133,29 @@ def repeated_lines(
     def suspects(rows: dict[str, list]) -> dict[str, list]:
         seen = SeenTwice(8)
         seen.bits, seen.twice = filter_bits, shared.value
-        ids, keys, passages = [], [], []
+        ids, keys, passages, shares = [], [], [], []
         for id, text in zip(rows["doc_id"], rows["text"]):
             own = [k for k in set(line_keys(text)) if _long(k, min_chars)]
             for i in np.flatnonzero(seen.repeated(_hashes(own))):
                 ids.append(id)
                 keys.append(xxhash.xxh3_128_digest(own[i]))
-                if passage_words:
-                    passages.append(len(own[i].split()) >= passage_words)
-        return {"doc_id": ids, "line": keys, "passage": passages}
+                if passage_words or copy_share:
+                    n_words = len(own[i].split())
+                    passages.append(n_words >= (passage_words or 1 << 62))
+                    shares.append(n_words / max(1, len(text.split())))
+        return {"doc_id": ids, "line": keys, "passage": passages, "share": shares}
 
     schema, totals, shared_by_enough = "line binary", [F.count("*").alias("n"), F.min("doc_id").alias("first")], f"n >= {min_documents}"
-    if passage_words:
-        schema, shared_by_enough = f"{schema}, passage boolean", f"{shared_by_enough} or (n > 1 and long)"
+    if passage_words or copy_share:
+        schema, shared_by_enough = f"{schema}, passage boolean, share double", f"{shared_by_enough} or (n > 1 and long)"
         totals.append(F.bool_or("passage").alias("long"))
     found = map_rows(texts, suspects, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {schema}")
     lost = join_totals(found, found.groupBy("line").agg(*totals).where(shared_by_enough), "line")
     if keep_first:
         lost = lost.where("doc_id > first")
+    if copy_share:
+        lost = lost.groupBy("doc_id", "first").agg(F.collect_set("line").alias("lines"), F.sum("share").alias("share"))
+        lost = lost.where(f"share < if(size(lines) > 1, {copy_share}, 0.5)").select("doc_id", F.explode("lines").alias("line"))
     return lost.groupBy("doc_id").agg(F.collect_set("line").alias("keys"))
 
 

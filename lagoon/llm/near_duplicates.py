@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lagoon.llm import sketches
 from lagoon.llm.components import components
-from lagoon.llm.tables import join_totals, map_rows
+from lagoon.llm.tables import has_bits, join_totals, key_filter, key_slot, map_rows
 from lagoon.session import cut_lineage
 
 BLOCK = 256  # classes in one half of a block
@@ -124,9 +124,6 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
     """
     percent = round(similarity * 10_000)
 
-    def hashed(rows: dict[str, list]) -> dict[str, list]:
-        return {"id": rows["id"], "hashes": [sketches.shingle_hashes(text, words).tobytes() for text in rows["text"]]}
-
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         ids, roots = block["id"].to_numpy(), block["root"].to_numpy()
@@ -140,8 +137,8 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
         joined = least < np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[least[joined]]})
 
-    wanted = texts.join(rows.select(F.col("id").alias("doc_id")).distinct(), "doc_id").dropDuplicates(["doc_id"])
-    sets = cut_lineage(map_rows(wanted.select(F.col("doc_id").alias("id"), "text"), hashed, "id long, hashes binary"))
+    sets = shingle_sets(texts, rows.select("id"), words)
+    sets = cut_lineage(sets.join(rows.select("id").distinct(), "id").dropDuplicates(["id"]))
     sized = rows.join(sets.select("id", F.length("hashes").alias("bytes")), "id")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
     dealt = join_totals(rows, sized.groupBy("value").agg(parts), "value").withColumn("part", F.expr("pmod(xxhash64(value, id), parts)"))
@@ -151,6 +148,18 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
     return blocks.join(sets, "id").groupBy("value", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The sets of word runs (``id``, ``hashes``) of the texts in ``ids``, and those of a few others."""
+    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(ids, "id"))
+
+    def hashed(rows: dict[str, list]) -> dict[str, list]:
+        own = np.flatnonzero(has_bits(wanted.value, np.array(rows["slot"], np.int64)))
+        return {"id": [rows["id"][i] for i in own], "hashes": [sketches.shingle_hashes(rows["text"][i], words).tobytes() for i in own]}
+
+    rows = texts.where("doc_id is not null").select(F.col("doc_id").alias("id"), key_slot("doc_id").alias("slot"), "text")
+    return map_rows(rows, hashed, "id long, hashes binary")
+
+
 def common_counts(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """How many members every two of the sets have in common, and the size of each set."""
     sizes = np.array([len(s) for s in sets])
@@ -196,14 +205,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
     def compare(rows: dict[str, list]) -> dict[str, list]:
         keep = []
         for i, (left, right) in enumerate(zip(rows["left"], rows["right"])):
-            x, y = sketches.shingle_hashes(left, words), sketches.shingle_hashes(right, words)
+            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
             common = len(np.intersect1d(x, y, assume_unique=True))
             if common and 10_000 * common >= percent * (len(x) + len(y) - common):
                 keep.append(i)
         return {k: [rows[k][i] for i in keep] for k in ("a", "b")}
 
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("left"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("right"))
+    pairs = cut_lineage(pairs)
+    sets = cut_lineage(shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words))
+    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
     return map_rows(pairs.join(left, "a").join(right, "b"), compare, "a long, b long")
 
 

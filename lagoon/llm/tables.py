@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,3 +36,30 @@ def map_rows(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in target], schema=target)
 
     return df.mapInArrow(run, schema)
+
+
+FILTER_BITS = 1 << 26
+
+
+def key_slot(key: str) -> Column:
+    """The bit of a key in the filter of :func:`key_filter`."""
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).cast("long")
+
+
+def key_filter(rows: DataFrame, key: str) -> np.ndarray:
+    """Bits of the keys in a column: no key of ``rows`` lacks its bit, and few others have theirs.
+
+    The filter has a fixed size. Rows that pass it still need an exact join,
+    but the others need not be shuffled for that.
+    """
+    bit = key_slot(key) + 1  # Spark's bitmaps count from 1
+    buckets = rows.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
+    for bucket, bits in buckets.collect():  # at most one row of 4 KB per 32,768 bits
+        table[bucket - 1] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
+def has_bits(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether each slot's bit is set in a filter."""
+    return (table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
