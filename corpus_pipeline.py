@@ -28,11 +28,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave lines that ten or more documents share, and those of 50 words that two share, only in the first of them.
 
-    Near-copies go before that. They would lose the lines they share and
-    stay as fragments, which no longer resemble the first copy.
+    A document that shares a good part of its lines with one earlier document
+    keeps them. It may be an edited copy, which the next stage finds only while
+    it is whole.
     """
-    docs = keep_one_of_near_copies(spark, docs, sf_dir)
-    cleaned = drop_repeated_lines(docs, keep_first=True, passage_words=50)
+    cleaned = drop_repeated_lines(docs, keep_first=True, passage_words=50, copy_share=0.3)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
