@@ -125,3 +125,26 @@ def flatten_json(c: str | Column, schema: DataType | str, fields: Sequence[str])
             node = node.getField(part)
         out.append(node.alias(f.replace(".", "_")))
     return out
+
+
+# ------------------------------------------------------------ JSON values
+
+# Spark also reads single-quoted texts and NaN, which JSON does not have
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def json_array(text: Column) -> Column:
+    """The elements of a JSON array as JSON text each; NULL unless the text is one valid array.
+
+    Elements are not read further, so one of an unexpected kind spoils no
+    other. Text elements come without their quotes.
+    """
+    # put in brackets, one array is a list of one value; a second array or trailing text makes it longer or invalid
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<array<string>>", _STRICT_JSON)
+    return F.when(F.size(values) == 1, values[0])
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one valid JSON object; false for NULL."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT_JSON)
+    return F.coalesce(text.rlike(r"^\s*\{") & (F.size(values) == 1), F.lit(False))

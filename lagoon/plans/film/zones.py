@@ -17,8 +17,8 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from lagoon.functions.nested import json_array
 from lagoon.plans.film.schemas import FILM_CSV_COLUMNS, MOVIE, MOVIE_FIELDS, TRUSTED_MOVIE, TRUSTED_MOVIE_COLUMNS
 from lagoon.sources.lake import raw_folder
 from lagoon.sources.readers import add_file_lineage, scan_csv_recursive, scan_files
@@ -52,14 +52,12 @@ def trust_film_csv(spark: SparkSession, raw_root: str, trusted_path: str) -> Dat
 
 # landed by a crawler as .json, by Spark's text writer as .txt
 LANDED_JSON = "*.{json,txt}"
+LANDED_MOVIES = f"raw/api/json/movies*/*/*/*/{LANDED_JSON}"
 
 
 def _parsed(body: Column) -> Column:
-    """The film array of a body, or NULL if the body is not a JSON array."""
-    # put in brackets, one array is a list of one value; a second array or trailing text makes it longer or invalid
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    one_array = body.rlike(r"^\s*\[") & (F.size(values) == 1)
-    return F.when(one_array, F.from_json(body, ArrayType(MOVIE)))
+    """The films of a body, or NULL if the body is not a JSON array; an element that is no object is a NULL film."""
+    return F.transform(json_array(body), lambda film: F.from_json(film, MOVIE))
 
 
 def parse_movie_files(files: DataFrame) -> DataFrame:
@@ -84,8 +82,8 @@ def quarantine_movie_files(files: DataFrame) -> DataFrame:
 
 
 def read_landed_movie_files(spark: SparkSession, raw_root: str) -> DataFrame:
-    """All landed JSON film files below ``raw_root`` as (file_path, body)."""
-    return scan_files(spark, raw_root, LANDED_JSON)
+    """All landed JSON film files below ``raw_root`` as (file_path, body), empty ones included."""
+    return scan_files(spark, raw_root, LANDED_JSON, keep_empty=True)
 
 
 def read_trusted_movies(

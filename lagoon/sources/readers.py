@@ -96,11 +96,33 @@ def scan_json_arrays(spark: SparkSession, root: str, schema: StructType) -> Data
     )
 
 
-def scan_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
+def empty_files(spark: SparkSession, root: str, glob: str = "*") -> list[str]:
+    """Paths of the files below ``root`` without any content, which Spark's readers pass over.
+
+    They come from the file listing. As in those readers, names that begin
+    with a dot or an underscore are hidden.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    top = hadoop.Path(root)
+    system = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    base, wanted = system.makeQualified(top).toString().rstrip("/") + "/", hadoop.GlobFilter(glob)
+    files, found = system.listFiles(top, True), []
+    while files.hasNext():
+        file = files.next()
+        path = file.getPath()
+        relative = path.toString().removeprefix(base)
+        hidden = any(part.startswith((".", "_")) for part in relative.split("/"))
+        if not file.getLen() and not hidden and wanted.accept(path):
+            found.append(relative)
+    return found
+
+
+def scan_files(spark: SparkSession, root: str, glob: str = "*", keep_empty: bool = False) -> DataFrame:
     """Whole files below ``root`` as (file_path relative to ``root``, body).
 
     Each file is one row, so a malformed file can be reported by path
-    instead of disappearing inside a line-oriented reader.
+    instead of disappearing inside a line-oriented reader. With
+    ``keep_empty``, files without content are rows with an empty body.
     """
     base = root.rstrip("/") + "/"
     files = (
@@ -109,7 +131,9 @@ def scan_files(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         .text(root, wholetext=True)
         .select(F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("body"))
     )
-    return files.select(relative_path(F.col("_abs"), base).alias("file_path"), "body")
+    files = files.select(relative_path(F.col("_abs"), base).alias("file_path"), "body")
+    empty = empty_files(spark, root, glob) if keep_empty else []
+    return files.union(spark.createDataFrame([(path, "") for path in empty], files.schema)) if empty else files
 
 
 def relative_path(abs_path: Column, base: str) -> Column:

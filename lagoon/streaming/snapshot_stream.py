@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lagoon.plans.film.snapshot import upsert_snapshot
-from lagoon.plans.film.zones import parse_movie_files
+from lagoon.plans.film.zones import LANDED_MOVIES, parse_movie_files
 from lagoon.streaming.trust_files import landed_file_stream
 
 
@@ -51,7 +51,7 @@ def start_snapshot_upserts(
     raw_root: str,
     snapshot_root: str,
     checkpoint: str,
-    pattern: str = "raw/api/json/movies/*/*/*/*.json",
+    pattern: str = LANDED_MOVIES,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lagoon.plans.film.zones import parse_movie_files, quarantine_movie_files
+from lagoon.plans.film.zones import LANDED_MOVIES, parse_movie_files, quarantine_movie_files
 from lagoon.sources.readers import relative_path
 
 
@@ -41,7 +41,7 @@ def start_trusting(
     trusted_path: str,
     quarantine_path: str,
     checkpoint_root: str,
-    pattern: str = "raw/api/json/movies/*/*/*/*.{json,txt}",
+    pattern: str = LANDED_MOVIES,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> list[StreamingQuery]:

@@ -5,6 +5,7 @@ import os
 from lagoon.plans import drills
 from lagoon.plans.film import zones
 from lagoon.sources import readers, writers
+from lagoon.streaming.snapshot_stream import current_snapshot, start_snapshot_upserts
 
 
 def test_json_arrays_over_several_lines_and_broken_files(spark, scratch_dir):
@@ -30,6 +31,26 @@ def test_json_arrays_over_several_lines_and_broken_files(spark, scratch_dir):
     assert bad == ["d.json", "e.json", "f.json", "g.json", "h.json"]
 
 
+def test_valid_arrays_give_every_element_and_empty_files_are_rejected(spark, scratch_dir):
+    day = os.path.join(scratch_dir, "raw/api/json/movies/2025/01/06")
+    os.makedirs(day)
+    # made-up files: elements that are no film, a repeated key, nothing at all, and white space
+    bodies = {"a.json": '[{"movie_id": 1, "keywords": ["x"]}, 5, null]', "b.txt": '[{"movie_id": 2, "movie_id": 3}]', "c.json": "", "d.json": " \n"}
+    for name, body in bodies.items():
+        with open(os.path.join(day, name), "w") as file:
+            file.write(body)
+    trusted = zones.trust_movie_files(spark, scratch_dir, f"{scratch_dir}/trusted", f"{scratch_dir}/rejected")
+    rows = sorted(((r.file_path[-6:], r.movie_id, r.dia) for r in trusted.collect()), key=str)
+    assert len(rows) == 4
+    assert sorted(str(r[1]) for r in rows if "a.json" in r[0]) == ["1", "None", "None"] and {r[2] for r in rows} == {"06"}
+    rejected = {r.file_path[-6:]: r.body_chars for r in spark.read.parquet(f"{scratch_dir}/rejected").collect()}
+    assert rejected == {"c.json": 0, "d.json": 2}
+
+    # the streams read the same files, those written by Spark included
+    start_snapshot_upserts(spark, scratch_dir, f"{scratch_dir}/snapshot", f"{scratch_dir}/progress").awaitTermination()
+    assert {r.movie_id for r in current_snapshot(spark, f"{scratch_dir}/snapshot").collect()} == {r[1] for r in rows} - {None}
+
+
 def test_csv_cells_come_back_unchanged(spark, scratch_dir):
     rows = [("a\nb", ""), (None, ' "x" '), ("", None), ("p|q", "é")]
     writers.write_csv(spark.createDataFrame(rows, "x string, y string"), scratch_dir + "/t", sep="|")
