@@ -31,6 +31,7 @@ from lagoon.functions.cleaning import parse_prefixed_id, sentinel_to_null
 from lagoon.functions.nested import split_list, zip_to_shorter
 from lagoon.operators.relational import union_conformed
 from lagoon.plans.film.schemas import CRIME, GENRE_NAMES, WAR
+from lagoon.plans.film.snapshot import LATEST_MOVIE_SNAPSHOT_SQL
 from lagoon.session import cut_lineage
 from lagoon.sources.writers import write_parquet
 
@@ -240,6 +241,16 @@ def refine_unified(spark: SparkSession, trusted_api: DataFrame, trusted_csv: Dat
     return refine_from_snapshot(spark, latest_movie_snapshot(trusted_api), trusted_csv, out_root)
 
 
+def sound_star(snapshot: DataFrame, films: DataFrame) -> dict[str, DataFrame]:
+    """The six tables of the star, from inputs that are read once; a star that breaks its laws is an error."""
+    snapshot, films = cut_lineage(snapshot), cut_lineage(films)
+    tables = build_star(snapshot, films, cut_lineage(rating_fact(snapshot, films)))
+    problems = star_problems(tables).collect()
+    if problems:
+        raise ValueError(f"refined star breaks its laws: {[(r.check, r.rows) for r in problems]}")
+    return tables
+
+
 def refine_from_snapshot(spark: SparkSession, snapshot: DataFrame, trusted_csv: DataFrame, out_root: str) -> DataFrame:
     """Build, check and write the unified star from a latest API snapshot.
 
@@ -248,14 +259,8 @@ def refine_from_snapshot(spark: SparkSession, snapshot: DataFrame, trusted_csv:
     instead of being recomputed per write. A star that breaks its laws is
     not written.
     """
-    snapshot = cut_lineage(snapshot)
-    films = cut_lineage(csv_films(trusted_csv))
-    tables = build_star(snapshot, films, cut_lineage(rating_fact(snapshot, films)))
-    problems = star_problems(tables).collect()
-    if problems:
-        raise ValueError(f"refined star breaks its laws: {[(r.check, r.rows) for r in problems]}")
     counts = []
-    for name, df in tables.items():
+    for name, df in sound_star(snapshot, csv_films(trusted_csv)).items():
         path = f"{out_root.rstrip('/')}/{name}"
         write_parquet(df, path)
         counts.append(
@@ -264,6 +269,33 @@ def refine_from_snapshot(spark: SparkSession, snapshot: DataFrame, trusted_csv:
     return union_conformed(counts)
 
 
+def flat_films(star: dict[str, DataFrame]) -> DataFrame:
+    """The fact with its names: title, genre, franchise and release decade, one row per row of the fact.
+
+    A franchise id with several names takes the first of them.
+    """
+    names = star["franchise_dim"].groupBy("franchise_id").agg(F.min("franchise").alias("franchise"))
+    genre = F.create_map(*[x for gid, name in GENRE_NAMES.items() for x in (F.lit(gid).cast("bigint"), F.lit(name))])[F.col("genre_id")]
+    named = star["rating_fact"].join(star["film_dim"].select("source", "film_id", "title"), ["source", "film_id"], "left")
+    return named.join(names, "franchise_id", "left").select(
+        "source", "film_id", "genre_id", "title", genre.alias("genre"), "franchise_id", "franchise", "rating", "votes", "popularity",
+        "release_date", "date_precision", (F.floor(F.year("release_date") / 10) * 10).cast("int").alias("decade"),
+    )
+
+
+def films_in_both_sources(fact: DataFrame, film: DataFrame) -> DataFrame:
+    """Films that the star holds twice: one row per title and release year that both sources have, with the ids of each.
+
+    Titles are compared in lower case, with every run of white space as one
+    space. Films without a title or a release date can't be compared.
+    """
+    title = F.trim(F.regexp_replace(F.lower("title"), r"(?U)\s+", " "))
+    years = fact.where("release_date is not null").select("source", "film_id", F.year("release_date").alias("release_year")).distinct()
+    films = film.select("source", "film_id", title.alias("title")).where("title != ''").join(years, ["source", "film_id"])
+    ids = lambda source: F.array_sort(F.collect_set(F.when(F.col("source") == source, F.col("film_id")))).alias(f"{source}_films")
+    return films.groupBy("title", "release_year").agg(ids("api"), ids("csv")).where("size(api_films) > 0 and size(csv_films) > 0")
+
+
 # ------------------------------------------------- earlier per-source model
 
 def refine_per_source(snapshot: DataFrame, credits: DataFrame) -> dict[str, DataFrame]:
@@ -355,10 +387,22 @@ def film_keyword_bridge_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refine_unified_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the trusted tables of both sources, refine the star from what was written, and count its tables."""
+    from lagoon.plans.film.zones import read_trusted_movies
     from lagoon.session import work_folder
+    from lagoon.sources.writers import write_parquet_partitioned
 
+    lake = work_folder(spark, "refine_unified")
     api, credits = _inputs(spark, root)
-    return refine_unified(spark, api, credits, work_folder(spark, "refine_unified"))
+    write_parquet_partitioned(api, f"{lake}/trusted/films_api", ["ano", "mes", "dia"])
+    write_parquet(credits, f"{lake}/trusted/films_csv")
+    trusted_csv = spark.read.parquet(f"{lake}/trusted/films_csv")
+    return refine_unified(spark, read_trusted_movies(spark, f"{lake}/trusted/films_api"), trusted_csv, f"{lake}/refined")
+
+
+def films_in_both_sources_job(spark: SparkSession, root: str) -> DataFrame:
+    star = star_tables(spark, root)
+    return films_in_both_sources(star["rating_fact"], star["film_dim"])
 
 
 def refine_per_source_job(spark: SparkSession, root: str) -> DataFrame:
@@ -379,8 +423,8 @@ def refine_per_source_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------ DuckDB statements
 
-def _star_sql() -> dict[str, str]:
-    from lagoon.plans.film.snapshot import LATEST_MOVIE_SNAPSHOT_SQL
+def star_sql(snapshot: str) -> dict[str, str]:
+    """DuckDB statements of the star's tables over a statement of the latest API films."""
 
     def whole(c: str, t: str) -> str:
         return f"CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS {t}) END"
@@ -401,7 +445,7 @@ FROM (
 """
     api_pairs = f"""
 SELECT s.*, s.id_genres[i] AS genre_id, s.genres[i] AS genre
-FROM ({LATEST_MOVIE_SNAPSHOT_SQL}) s,
+FROM ({snapshot}) s,
      unnest(range(1, least(coalesce(len(s.id_genres), 0), coalesce(len(s.genres), 0)) + 1)) AS t(i)
 WHERE s.id_genres[i] IN (80, 10752)
 """
@@ -421,10 +465,10 @@ FROM (
   WHERE gid IS NOT NULL
 )
 """
-    used_api = f"SELECT * FROM ({LATEST_MOVIE_SNAPSHOT_SQL}) WHERE movie_id IN (SELECT film_id FROM ({fact}) WHERE source = 'api')"
+    used_api = f"SELECT * FROM ({snapshot}) WHERE movie_id IN (SELECT film_id FROM ({fact}) WHERE source = 'api')"
     film = f"""
 SELECT * FROM (
-  SELECT 'api' AS source, movie_id AS film_id, title, overview FROM ({LATEST_MOVIE_SNAPSHOT_SQL})
+  SELECT 'api' AS source, movie_id AS film_id, title, overview FROM ({snapshot})
   UNION ALL SELECT 'csv', film_id, title, CAST(NULL AS VARCHAR) FROM ({csv})
 ) WHERE (source, film_id) IN (SELECT (source, film_id) FROM ({fact}))
 """
@@ -453,7 +497,7 @@ WHERE keyword IS NOT NULL
             "release_date_dim": dates, "film_keyword_bridge": bridge}
 
 
-STAR_SQL = _star_sql()
+STAR_SQL = star_sql(LATEST_MOVIE_SNAPSHOT_SQL)
 CSV_FILMS_SQL = STAR_SQL["csv_films"]
 RATING_FACT_SQL = STAR_SQL["rating_fact"]
 FILM_DIM_SQL = STAR_SQL["film_dim"]
@@ -465,3 +509,24 @@ REFINE_UNIFIED_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({STAR_SQL[name]})) AS row_count"
     for name in ["rating_fact", "film_dim", "genre_dim", "franchise_dim", "release_date_dim", "film_keyword_bridge"]
 )
+
+
+FILMS_IN_BOTH_SOURCES_SQL = f"""
+WITH f AS (
+  SELECT DISTINCT source, film_id, year(release_date) AS release_year, trim(regexp_replace(lower(title), '[\\s\\p{{Z}}\\x85]+', ' ', 'g')) AS title
+  FROM ({FILM_DIM_SQL}) JOIN (SELECT source, film_id, release_date FROM ({RATING_FACT_SQL})) USING (source, film_id)
+  WHERE release_date IS NOT NULL
+)
+SELECT a.title, CAST(a.release_year AS INTEGER) AS release_year, list_sort(list(DISTINCT a.film_id)) AS api_films, list_sort(list(DISTINCT c.film_id)) AS csv_films
+FROM f a JOIN f c USING (title, release_year) WHERE a.source = 'api' AND c.source = 'csv' AND title <> '' GROUP BY ALL
+"""
+
+
+def flat_films_sql(star: dict[str, str]) -> str:
+    """DuckDB statement of :func:`flat_films` over the statements of the star's tables."""
+    return f"""
+SELECT source, film_id, genre_id, title, CASE genre_id WHEN 80 THEN 'Crime' WHEN 10752 THEN 'War' END AS genre, franchise_id, franchise,
+       rating, votes, popularity, release_date, date_precision, CAST(year(release_date) // 10 * 10 AS INTEGER) AS decade
+FROM ({star['rating_fact']}) f LEFT JOIN (SELECT source, film_id, title FROM ({star['film_dim']})) USING (source, film_id)
+LEFT JOIN (SELECT franchise_id, min(franchise) AS franchise FROM ({star['franchise_dim']}) GROUP BY franchise_id) USING (franchise_id)
+"""
