@@ -6,21 +6,45 @@ after trimming, and counts are compared as numbers so 79 beats 9.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import exact_mean
 from lagoon.operators.relational import arg_extreme, global_rank
-from lagoon.session import read_table, work_folder
-from lagoon.sources.writers import write_text_lines
+from lagoon.session import cut_lineage, read_table, work_folder
+from lagoon.sources.lake import raw_folder
+from lagoon.sources.readers import scan_csv_recursive
+from lagoon.sources.writers import write_csv, write_parquet, write_text_lines
 
 NUMBER = "decimal(38,10)"
+ACTOR_COLUMNS = ["actor", "total_gross", "number_of_movies", "average_per_movie", "top_movie", "gross"]
 
 
 def _num(c: str, t: str = NUMBER) -> F.Column:
     return F.trim(F.col(c)).try_cast(t)
 
 
+def ingest_actors_csv(actors: DataFrame, lake: str, day: dt.date) -> DataFrame:
+    """Land the actor list as delivered, comma CSV with bare carriage returns, and return it typed.
+
+    Money is in millions, rounded half up to two places. A text that is no
+    number gives null, as does an empty name. A rerun replaces the day's
+    folder and the table ``trusted/actors``.
+    """
+    spark, root = actors.sparkSession, lake.rstrip("/")
+    folder = raw_folder(root, "local", "csv", "actors", day)
+    write_csv(actors.select(*ACTOR_COLUMNS), folder, lineSep="\r", quoteAll="true")
+    landed = scan_csv_recursive(spark, folder, ACTOR_COLUMNS, sep=",", lineSep="\r")
+    text = {c: F.regexp_replace(c, r"(?U)^\s+|\s+$", "") for c in ACTOR_COLUMNS}
+    money = lambda c: F.round(F.when(c.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"), c.try_cast(NUMBER)), 2).try_cast("decimal(18,2)")
+    whole = F.when(text["number_of_movies"].rlike("^[+-]?[0-9]+$"), text["number_of_movies"].try_cast("int"))
+    typed = {c: F.nullif(text[c], F.lit("")) if c in ("actor", "top_movie") else money(text[c]) for c in ACTOR_COLUMNS}
+    write_parquet(landed.select(*((typed | {"number_of_movies": whole})[c].alias(c) for c in ACTOR_COLUMNS)), f"{root}/trusted/actors")
+    return spark.read.parquet(f"{root}/trusted/actors")
+
+
 def actor_with_most_films(actors: DataFrame) -> DataFrame:
     """The actor with the most films; ties to the smaller name."""
     rows = actors.select("actor", _num("number_of_movies", "int").alias("movies")).filter(F.col("movies").isNotNull())
@@ -75,6 +99,10 @@ def actor_with_most_films_job(spark: SparkSession, root: str) -> DataFrame:
     return actor_with_most_films(_actors(spark, root))
 
 
+def ingest_actors_csv_job(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 1, 6)) -> DataFrame:
+    return ingest_actors_csv(_actors(spark, root), work_folder(spark, "ingest_actors_csv"), day)
+
+
 def mean_top_film_gross_job(spark: SparkSession, root: str) -> DataFrame:
     return mean_top_film_gross(_actors(spark, root))
 
@@ -85,14 +113,14 @@ def actor_with_best_average_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top_film_frequency_job(spark: SparkSession, root: str) -> DataFrame:
     """Also writes the report lines, in rank order, as UTF-8 text."""
-    out = top_film_frequency(_actors(spark, root)).cache()
+    out = cut_lineage(top_film_frequency(_actors(spark, root)))
     write_text_lines(out, "line", ["rank"], work_folder(spark, "top_film_frequency"))
     return out
 
 
 def actors_by_total_gross_job(spark: SparkSession, root: str) -> DataFrame:
     """Also writes the report lines, in rank order, as UTF-8 text."""
-    out = actors_by_total_gross(_actors(spark, root)).cache()
+    out = cut_lineage(actors_by_total_gross(_actors(spark, root)))
     write_text_lines(out, "line", ["rank"], work_folder(spark, "actors_by_total_gross"))
     return out
 
@@ -136,3 +164,16 @@ SELECT CAST(row_number() OVER (ORDER BY total_gross DESC NULLS LAST, actor) AS I
        actor || ' - ' || coalesce(CAST(total_gross AS VARCHAR), 'null') || ' milhões de dólares.' AS line
 FROM r
 """
+
+
+def _typed_sql(c: str) -> str:
+    bare = f"regexp_replace({c}, '^[\\s\\p{{Z}}\\x85]+|[\\s\\p{{Z}}\\x85]+$', '', 'g')"
+    if c in ("actor", "top_movie"):
+        return f"nullif({bare}, '') AS {c}"
+    if c == "number_of_movies":
+        return f"CASE WHEN regexp_full_match({bare}, '[+-]?[0-9]+') THEN TRY_CAST({bare} AS INTEGER) END AS {c}"
+    number = f"CASE WHEN regexp_full_match({bare}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)') THEN TRY_CAST({bare} AS DECIMAL(38,10)) END"
+    return f"TRY_CAST(round({number}, 2) AS DECIMAL(18,2)) AS {c}"
+
+
+INGEST_ACTORS_CSV_SQL = f"SELECT {', '.join(map(_typed_sql, ACTOR_COLUMNS))} FROM actors_raw"

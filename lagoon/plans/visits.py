@@ -5,13 +5,19 @@ Visits, not patients, are counted, so repeated rows stay.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoon.functions.cleaning import bucket_by_threshold, recode, title_case
 from lagoon.operators.relational import global_rank, top_k, top_n_per_group
 from lagoon.session import read_table, work_folder
-from lagoon.sources.writers import write_csv
+from lagoon.sources.lake import raw_folder
+from lagoon.sources.readers import scan_csv_recursive
+from lagoon.sources.writers import write_csv, write_parquet
+
+VISIT_COLUMNS = ["idade", "sexo", "municipio", "especialidade", "data_consulta"]
 
 NOT_INFORMED = "Não informado"
 
@@ -42,6 +48,24 @@ def clean_visits(raw: DataFrame) -> DataFrame:
     )
 
 
+def ingest_visits_csv(raw: DataFrame, lake: str, day: dt.date) -> DataFrame:
+    """Land the visits as delivered, semicolon CSV in ISO-8859-1, and trust them unchanged.
+
+    Rows with a character that the encoding lacks can't be landed; they are
+    written to ``quarantine/visits``. A rerun replaces the day's folder and
+    both tables.
+    """
+    spark, root, texts = raw.sparkSession, lake.rstrip("/"), VISIT_COLUMNS[1:]
+    foreign = F.coalesce(F.exists(F.array(*texts), lambda text: text.rlike(r"[^\x{00}-\x{FF}]")), F.lit(False))
+    rows = raw.select(*VISIT_COLUMNS, foreign.alias("_foreign"))
+    write_parquet(rows.where("_foreign").drop("_foreign"), f"{root}/quarantine/visits")
+    folder = raw_folder(root, "local", "csv", "visits", day)
+    write_csv(rows.where("not _foreign").drop("_foreign"), folder, sep=";", encoding="ISO-8859-1")
+    landed = scan_csv_recursive(spark, folder, VISIT_COLUMNS, sep=";", encoding="ISO-8859-1")
+    write_parquet(landed.withColumn("idade", F.col("idade").cast("double")), f"{root}/trusted/visits")
+    return spark.read.parquet(f"{root}/trusted/visits")
+
+
 def surgeries_by_age_band(visits: DataFrame, month: int = 1, text: str = "Cirurgia") -> DataFrame:
     """Visits in ``month`` to a specialty containing ``text``, counted per age band, most first."""
     rows = visits.filter((F.month("visit_date") == month) & F.col("specialty").contains(text))
@@ -76,6 +100,10 @@ def _visits(spark: SparkSession, root: str) -> DataFrame:
     return clean_visits(read_table(spark, root, "consultas"))
 
 
+def ingest_visits_csv_job(spark: SparkSession, root: str, day: dt.date = dt.date(2025, 1, 6)) -> DataFrame:
+    return ingest_visits_csv(read_table(spark, root, "consultas"), work_folder(spark, "ingest_visits_csv"), day)
+
+
 def clean_visits_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean, write UTF-8 CSV with a header (no index column), return it."""
     out = _visits(spark, root)
@@ -150,3 +178,9 @@ WITH v AS {_CLEAN}, c AS (SELECT city, count(*) AS visits FROM v WHERE specialty
 SELECT CAST(row_number() OVER (ORDER BY visits DESC, city) AS INTEGER) AS rank, city, visits
 FROM c ORDER BY visits DESC, city LIMIT 10
 """
+
+
+INGEST_VISITS_CSV_SQL = r"""
+SELECT idade, sexo, municipio, especialidade, data_consulta FROM consultas
+WHERE NOT regexp_matches(concat_ws('', sexo, municipio, especialidade, data_consulta), '[^\x{00}-\x{FF}]')
+"""

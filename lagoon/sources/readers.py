@@ -45,7 +45,9 @@ def scan_csv_encoded(spark: SparkSession, path: str, schema: StructType, sep: st
     return spark.read.schema(schema).option("header", True).option("sep", sep).option("encoding", encoding).csv(path)
 
 
-def scan_csv_recursive(spark: SparkSession, root: str, columns: Sequence[str], sep: str = "|") -> DataFrame:
+def scan_csv_recursive(
+    spark: SparkSession, root: str, columns: Sequence[str], sep: str = "|", encoding: str = "UTF-8", **options: str
+) -> DataFrame:
     """Every CSV file below ``root`` at any depth, all columns as strings.
 
     Spaces, line breaks within a cell and the difference between an empty and
@@ -63,6 +65,8 @@ def scan_csv_recursive(spark: SparkSession, root: str, columns: Sequence[str], s
         .option("pathGlobFilter", "*.csv")
         .option("multiLine", True)
         .option("emptyValue", EMPTY)
+        .option("encoding", encoding)
+        .options(**options)
         .csv(root)
     )
     return rows.select(*(F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)).alias(c) for c in columns))

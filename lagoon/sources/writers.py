@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite", header: bool = True) -> None:
-    """UTF-8 CSV with a header; leading and trailing spaces are kept."""
+def write_csv(
+    df: DataFrame, path: str, sep: str = ",", mode: str = "overwrite", header: bool = True, encoding: str = "UTF-8", **options: str
+) -> None:
+    """CSV with a header; leading and trailing spaces are kept."""
     (
         df.write.mode(mode)
         .option("header", header)
         .option("sep", sep)
-        .option("encoding", "UTF-8")
+        .option("encoding", encoding)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
+        .options(**options)
         .csv(path)
     )
 

@@ -3,7 +3,29 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from lagoon.plans import ledger, library
+from tests.oracle import assert_same
+
+QUESTIONS = [
+    "books_published_after", "priciest_books", "top_publishers", "books_per_author", "authors_outside_states",
+    "most_published_author", "authors_without_books",
+]
+
+
+@pytest.mark.parametrize("name", QUESTIONS)
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_library_matches_sql(spark, request, which, name):
+    root = request.getfixturevalue(which)
+    assert_same(getattr(library, f"{name}_job")(spark, root), root, getattr(library, f"{name.upper()}_SQL"))
+
+
+def test_library_orders(spark, sf001):
+    names = [r[0] for r in library.authors_without_books_job(spark, sf001).collect()]
+    assert names == sorted(names) and len(names) == len(set(names))
+    codes = [r.cod for r in library.books_published_after_job(spark, sf001).collect()]
+    assert codes == sorted(codes)
 
 
 def catalogue(spark):
