@@ -17,9 +17,12 @@ from lagoon.operators.relational import (
     global_rank,
     top_k,
     top_n_per_group,
+    union_conformed,
     with_scalars,
 )
-from lagoon.plans.film.refined import star_tables
+from lagoon.plans.film.pipeline import STAR_TABLES
+from lagoon.plans.film.refined import STAR_SQL, star_tables
+from lagoon.sources.catalog import create_table_as, create_view
 
 # War periods by release year, closed ranges, first match wins.
 WAR_PERIODS = [
@@ -208,8 +211,60 @@ def approx_rating_median_by_genre(fact: DataFrame, rank_error: float = 0.01) ->
     return counts.join(med, "genre_id").select("genre_id", "films", "approx_median")
 
 
+def linked_themes(bridge: DataFrame) -> DataFrame:
+    """Pairs of keywords that films have together, and how much oftener than chance (``lift`` above 1).
+
+    Keywords are compared in lower case without outer spaces. The work follows
+    the number of pairs within each film.
+    """
+    words = bridge.select("film_id", normalize_keyword(F.col("keyword")).alias("keyword")).where("keyword != ''")
+    films = words.groupBy("film_id").agg(F.array_sort(F.collect_set("keyword")).alias("words"))
+    counts = films.select(F.explode("words").alias("keyword")).groupBy("keyword").agg(F.count(F.lit(1)).alias("films"))
+    pairs = films.select(F.posexplode("words").alias("_at", "keyword_a"), "words")
+    pairs = pairs.select("keyword_a", F.explode(F.expr("slice(words, _at + 2, size(words))")).alias("keyword_b"))
+    both = pairs.groupBy("keyword_a", "keyword_b").agg(F.count(F.lit(1)).alias("films_both"))
+    for side in "ab":
+        both = both.join(counts.toDF(f"keyword_{side}", f"films_{side}"), f"keyword_{side}")
+    counted = with_scalars(both, films.agg(F.count(F.lit(1)).alias("_films")))
+    lift = F.col("films_both") * F.col("_films") / (F.col("films_a") * F.col("films_b"))
+    return counted.select("keyword_a", "keyword_b", "films_a", "films_b", "films_both", lift.alias("lift"))
+
+
+# the results that the dashboard shows, each from the tables of the star
+RESULTS = {
+    "popular_franchises": lambda s: popular_franchises(s["rating_fact"], s["genre_dim"], s["franchise_dim"]),
+    "wars_depicted_by_year": lambda s: wars_depicted_by_year(s["film_keyword_bridge"], s["rating_fact"]),
+    "best_films_of_top_war": lambda s: best_films_of_top_war(s["film_keyword_bridge"], s["rating_fact"], s["film_dim"]),
+    "crime_films_by_war_period": lambda s: crime_films_by_war_period(s["rating_fact"]),
+    "crime_themes": lambda s: crime_themes(s["film_keyword_bridge"], s["rating_fact"]),
+    "popularity_by_decade": lambda s: popularity_by_decade(s["rating_fact"], s["release_date_dim"], s["genre_dim"]),
+    "film_count": lambda s: film_count(s["rating_fact"]),
+    "genre_share": lambda s: genre_share(s["rating_fact"], s["genre_dim"]),
+    "best_film_per_genre": lambda s: best_film_per_genre(s["rating_fact"], s["film_dim"], s["genre_dim"]),
+}
+
+
+def refresh_dashboard(spark: SparkSession, database: str, folder: str) -> DataFrame:
+    """Answer every dashboard question from the star registered in ``database`` and store the results there by name.
+
+    Earlier results are replaced. Returns each table's name and its row count,
+    asked of the stored table by SQL.
+    """
+    star = {name: spark.table(f"{database}.{name}") for name in STAR_TABLES}
+    counts = []
+    for name, result in RESULTS.items():
+        create_view(create_table_as(result(star), f"{database}.{name}", f"{folder.rstrip('/')}/{name}"), f"stored_{name}")
+        counts.append(spark.sql(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM stored_{name}"))
+    return union_conformed(counts)
+
+
 # ------------------------------------------------------------------ jobs
 
+def linked_themes_job(spark: SparkSession, root: str) -> DataFrame:
+    return linked_themes(star_tables(spark, root)["film_keyword_bridge"])
+
+
+
 def popular_franchises_job(spark: SparkSession, root: str) -> DataFrame:
     s = star_tables(spark, root)
     return popular_franchises(s["rating_fact"], s["genre_dim"], s["franchise_dim"])
@@ -385,3 +440,16 @@ FILM_COUNT_SQL = DASHBOARD_SQL["film_count"]
 GENRE_SHARE_SQL = DASHBOARD_SQL["genre_share"]
 BEST_FILM_PER_GENRE_SQL = DASHBOARD_SQL["best_film_per_genre"]
 FILM_VOTE_SUMMARY_SQL = DASHBOARD_SQL["film_vote_summary"]
+
+LINKED_THEMES_SQL = f"""
+WITH w AS (SELECT DISTINCT film_id, lower(trim(keyword, ' ')) AS k FROM ({STAR_SQL['film_keyword_bridge']}) WHERE trim(keyword, ' ') <> ''),
+c AS (SELECT k, count(*) AS n FROM w GROUP BY k),
+p AS (SELECT a.k AS a, b.k AS b, count(*) AS n FROM w a JOIN w b USING (film_id) WHERE a.k < b.k GROUP BY ALL)
+SELECT p.a AS keyword_a, p.b AS keyword_b, ca.n AS films_a, cb.n AS films_b, p.n AS films_both,
+       p.n * (SELECT count(DISTINCT film_id) FROM w) / (ca.n * cb.n) AS lift
+FROM p JOIN c ca ON ca.k = p.a JOIN c cb ON cb.k = p.b
+"""
+
+REFRESH_DASHBOARD_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({DASHBOARD_SQL[name]})) AS row_count" for name in RESULTS
+)

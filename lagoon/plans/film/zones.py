@@ -137,9 +137,12 @@ def trust_film_csv_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_movie_files_job(spark: SparkSession, root: str) -> DataFrame:
-    from lagoon.session import read_table
+    """Write the list of rejected files where a trusted table would have it, and read it back."""
+    from lagoon.session import read_table, work_folder
 
-    return quarantine_movie_files(read_table(spark, root, "movie_files"))
+    rejected = f"{work_folder(spark, 'quarantine_movie_files')}/trusted/films_api_rejected"
+    write_parquet(quarantine_movie_files(read_table(spark, root, "movie_files")), rejected)
+    return spark.read.parquet(rejected)
 
 
 # ------------------------------------------------------ DuckDB statements
