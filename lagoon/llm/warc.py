@@ -1,7 +1,8 @@
 """Web archives and a merged index of their captures.
 
 Pages are written as gzip-compressed WARC files; a page whose payload another
-record already holds becomes a revisit of it. Reading an archive gives its
+record already holds becomes a revisit of it. Each record is a gzip member of its
+own, so one capture can be fetched by its offset and length. Reading an archive gives its
 captures as a locally sorted run. The runs are dealt out by ranges of URL key,
 time and record, and each task merges its runs with a loser tree, keeping long
 ones on disk. The result is one index in global order, the history of every URL.
@@ -25,9 +26,9 @@ from lagoon.session import work_folder
 END = "\r\n\r\n"
 CAPTURE = (
     "url_key string, captured_at string, page_id long, url string, record_type string, "
-    "refers_to long, payload_digest string, payload_bytes long, archive string, archive_record long"
+    "refers_to long, payload_digest string, payload_bytes long, archive string, archive_offset long, archive_length long"
 )
-ORDER = ("url_key", "captured_at", "page_id", "archive_record")
+ORDER = ("url_key", "captured_at", "page_id", "archive_offset")
 
 
 def url_key(url: str | None) -> str:
@@ -47,7 +48,9 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100) -> Non
     ``pages`` has ``page_id``, ``url``, ``payload`` (text, null: empty) and
     ``captured_at`` (timestamp). Of equal payloads with at least
     ``least_revisit`` bytes, the smallest ``page_id`` keeps the payload; the
-    others become revisit records that name it.
+    others become revisit records that name it. Rows with the same ``page_id``
+    and payload are all responses. Null ids keep their payload. An empty table
+    gives no archives.
     """
     payload = F.coalesce(F.col("payload").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "captured_at", payload.alias("payload"))
@@ -55,11 +58,36 @@ def write_archives(pages: DataFrame, path: str, least_revisit: int = 100) -> Non
     digests = digests.where(f"n >= {least_revisit}")
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
     revisits = join_totals(digests, firsts, "digest").where("page_id > first").select("page_id", "first").distinct()
-    pages.join(revisits, "page_id", "left").select(_record()).write.option("lineSep", END).option("compression", "gzip").text(path)
+    packed = pages.join(revisits, "page_id", "left").select(_record()).mapInArrow(_pack, "member binary")
+    # the text writer puts bytes down as they are; its separator is the last byte of each record
+    packed.select(F.col("member").cast("string")).write.option("lineSep", "\0").text(path)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each record, followed by an empty member, whose last byte is always zero and is left to the writer."""
+
+    def member(content: bytes) -> bytes:
+        packer = zlib.compressobj(6, zlib.DEFLATED, 31)
+        return packer.compress(content) + packer.flush()
+
+    tail = member(b"")[:-1]
+    for batch in batches:
+        for at in range(0, batch.num_rows, 100):
+            records = batch["value"].slice(at, 100).to_pylist()
+            members = [member((record + END).encode("utf-8", "surrogatepass")) + tail for record in records]
+            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+
+
+def _utc(time: str) -> Column:
+    """A timestamp as text in UTC, whatever the session's time zone."""
+    seconds = F.unix_seconds(F.col(time))
+    part = lambda unit, size: F.lpad((F.pmod(seconds, F.lit(unit * size)) / unit).cast("int").cast("string"), 2, "0")
+    day = F.date_format(F.date_from_unix_date(F.floor(seconds / 86400).cast("int")), "yyyy-MM-dd")
+    return F.concat(day, F.lit("T"), part(3600, 24), F.lit(":"), part(60, 60), F.lit(":"), part(1, 60), F.lit("Z"))
 
 
 def _record() -> Column:
-    """A WARC record without its closing blank lines, which separate the lines of the text writer."""
+    """A WARC record without its closing blank lines."""
     again = F.col("first").isNotNull()
     size = F.octet_length("payload")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), size, F.lit(END))
@@ -68,7 +96,7 @@ def _record() -> Column:
     fields = [
         ("WARC-Type", F.when(again, "revisit").otherwise("response")),
         ("WARC-Record-ID", name(F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
-        ("WARC-Date", F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        ("WARC-Date", _utc("captured_at")),
         ("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256))),
         ("WARC-Refers-To", F.when(again, name(F.col("first")))),
@@ -80,48 +108,29 @@ def _record() -> Column:
     return F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), *lines), F.lit(END), block).alias("value")
 
 
-class _Stream:
-    """Reads a gzip-compressed archive piece by piece."""
-
-    def __init__(self, packed: memoryview):
-        self.packed, self.at, self.ready, self.unpack = packed, 0, bytearray(), zlib.decompressobj(31)
-
-    def _more(self) -> bool:
-        if self.unpack.eof and self.unpack.unused_data:
-            self.at -= len(self.unpack.unused_data)
-            self.unpack = zlib.decompressobj(31)
-        piece = self.packed[self.at : self.at + 65536]
-        self.at += len(piece)
-        self.ready += self.unpack.decompress(piece)
-        return len(piece) > 0
-
-    def until(self, mark: bytes) -> bytes | None:
-        """The bytes before the next mark; None at the end."""
-        while (found := self.ready.find(mark)) < 0:
-            if not self._more():
-                return None
-        out = bytes(self.ready[:found])
-        del self.ready[: found + len(mark)]
-        return out
-
-    def exactly(self, n: int) -> bytes:
-        while len(self.ready) < n and self._more():
-            pass
-        if len(self.ready) < n:
-            raise ValueError("the archive ends within a record")
-        out = bytes(self.ready[:n])
-        del self.ready[:n]
-        return out
+def members(packed: memoryview) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, length and content of every record of an archive."""
+    at = 0
+    while at < len(packed):
+        unpack, start, parts = zlib.decompressobj(31), at, []
+        while not unpack.eof:
+            piece = packed[at : at + 65536]
+            if not piece:
+                raise ValueError("the archive ends within a record")
+            parts.append(unpack.decompress(piece))
+            at += len(piece) - len(unpack.unused_data)
+        if content := b"".join(parts):  # else it only closes the record before
+            yield start, at - start, content
 
 
 def captures(archive: str, packed: memoryview) -> list[tuple]:
     """The captures of one archive, sorted; payloads are checked against their digests."""
-    stream, found = _Stream(packed), []
-    while (head := stream.until(END.encode())) is not None:
+    found = []
+    for offset, length, content in members(packed):
+        head, _, rest = content.partition(END.encode())
         lines = head.decode("utf-8", "surrogateescape").split("\r\n")
         field = dict(line.split(": ", 1) for line in lines[1:])
-        block = stream.exactly(int(field["Content-Length"]))
-        stream.exactly(len(END))
+        block = rest[: int(field["Content-Length"])]
         http, _, payload = block.partition(END.encode())
         digest = field["WARC-Payload-Digest"].removeprefix("sha256:")
         if field["WARC-Type"] == "response" and hashlib.sha256(payload).hexdigest() != digest:
@@ -131,7 +140,7 @@ def captures(archive: str, packed: memoryview) -> list[tuple]:
         size = int(http.rpartition(b"Content-Length: ")[2])
         found.append(
             (url_key(url), field.get("WARC-Date", ""), number("WARC-Record-ID"), url, field["WARC-Type"],
-             number("WARC-Refers-To"), digest, size, archive, len(found))
+             number("WARC-Refers-To"), digest, size, archive, offset, length)
         )
     return sorted(found, key=_key)
 
@@ -188,7 +197,7 @@ def _merged(rows: Iterable[tuple], schema: pa.Schema, in_memory: int) -> Iterato
         last = None
         for row in rows:
             now = _key(row)
-            if last is None or now < last:
+            if last is None or now < last or held >= in_memory:
                 if held >= in_memory:
                     spill()
                     held = 0
@@ -215,7 +224,10 @@ def capture_index(spark: SparkSession, archives: str, runs: str, in_memory: int
     ``archives`` is a folder that :func:`write_archives` wrote; ``runs`` is a
     new folder for the sorted run of each archive. A task of the merge holds
     about ``in_memory`` captures at once. Rows are in global order across the
-    partitions of the result.
+    partitions of the result. ``archive_offset`` and ``archive_length`` say
+    where a capture's record lies, as gzip-compressed bytes. Repeated pages are
+    captures of their own, and a null ``page_id`` comes first among equals. No
+    archives give an empty index.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -247,4 +259,4 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     write_archives(pages.select("page_id", "url", F.col("html").alias("payload"), time.alias("captured_at")), f"{folder}/warc")
     index = capture_index(spark, f"{folder}/warc", f"{folder}/runs")
     first = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
-    return index.select(*first, "url_key", "captured_at", "url", "archive", "archive_record")
+    return index.select(*first, "url_key", "captured_at", "url", "archive", "archive_offset", "archive_length")

@@ -1,3 +1,5 @@
+import gzip
+import hashlib
 import itertools
 import random
 
@@ -88,3 +90,23 @@ def test_archives_give_back_every_page_in_order(spark, scratch_dir):
     assert found == {2: ("response", None, size), 5: ("revisit", 2, size), 3: ("response", None, 0), 4: ("response", None, 0), 6: ("response", None, 1), 7: ("response", None, 1)}
     keys = [(r.url_key.encode(), r.captured_at, r.page_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_one_capture_is_fetched_by_its_place_and_times_are_utc(spark, scratch_dir):
+    pages = spark.createDataFrame([(i, "http://a.example/", f"payload {i} " * 50) for i in range(300)], "page_id long, url string, payload string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        warc.write_archives(pages.withColumn("captured_at", F.timestamp_seconds(F.col("page_id") + 1_700_000_000)), scratch_dir + "/w")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    rows = {r.page_id: r for r in warc.capture_index(spark, scratch_dir + "/w", scratch_dir + "/r").collect()}
+    assert len(rows) == 300
+    for id, time in ((0, "2023-11-14T22:13:20Z"), (299, "2023-11-14T22:18:19Z")):
+        row = rows[id]
+        with open(f"{scratch_dir}/w/{row.archive}", "rb") as file:
+            file.seek(row.archive_offset)
+            record = gzip.decompress(file.read(row.archive_length)).decode()
+        assert row.captured_at == time and f"WARC-Date: {time}\r\n" in record
+        assert record.endswith(f"payload {id} " * 50 + "\r\n\r\n")
+        assert row.payload_digest == hashlib.sha256((f"payload {id} " * 50).encode()).hexdigest()
