@@ -124,6 +124,9 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
     """
     percent = round(similarity * 10_000)
 
+    def hashed(rows: dict[str, list]) -> dict[str, list]:
+        return {"id": rows["id"], "hashes": [sketches.shingle_hashes(text, words).tobytes() for text in rows["text"]]}
+
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         ids, roots = block["id"].to_numpy(), block["root"].to_numpy()
@@ -137,8 +140,8 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
         joined = least < np.arange(len(ids))
         return pa.table({"a": ids[joined], "b": ids[least[joined]]})
 
-    sets = shingle_sets(texts, rows.select("id"), words)
-    sets = cut_lineage(sets.join(rows.select("id").distinct(), "id").dropDuplicates(["id"]))
+    wanted = texts_of(texts, rows).join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
+    sets = cut_lineage(map_rows(wanted, hashed, "id long, hashes binary"))
     sized = rows.join(sets.select("id", F.length("hashes").alias("bytes")), "id")
     parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
     dealt = join_totals(rows, sized.groupBy("value").agg(parts), "value").withColumn("part", F.expr("pmod(xxhash64(value, id), parts)"))
@@ -148,16 +151,20 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
     return blocks.join(sets, "id").groupBy("value", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
-def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """The sets of word runs (``id``, ``hashes``) of the texts in ``ids``, and those of a few others."""
+def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The texts (``id``, ``text``) of the documents in ``ids``, and those of a few others.
+
+    Only these are shuffled later. They stay texts until they are compared,
+    since hashes take more room than words.
+    """
     wanted = texts.sparkSession.sparkContext.broadcast(key_filter(ids, "id"))
 
-    def hashed(rows: dict[str, list]) -> dict[str, list]:
+    def pick(rows: dict[str, list]) -> dict[str, list]:
         own = np.flatnonzero(has_bits(wanted.value, np.array(rows["slot"], np.int64)))
-        return {"id": [rows["id"][i] for i in own], "hashes": [sketches.shingle_hashes(rows["text"][i], words).tobytes() for i in own]}
+        return {name: [rows[name][i] for i in own] for name in ("id", "text")}
 
     rows = texts.where("doc_id is not null").select(F.col("doc_id").alias("id"), key_slot("doc_id").alias("slot"), "text")
-    return map_rows(rows, hashed, "id long, hashes binary")
+    return map_rows(rows, pick, "id long, text string")
 
 
 def common_counts(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -205,15 +212,15 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, similarity: float
     def compare(rows: dict[str, list]) -> dict[str, list]:
         keep = []
         for i, (left, right) in enumerate(zip(rows["left"], rows["right"])):
-            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            x, y = sketches.shingle_hashes(left, words), sketches.shingle_hashes(right, words)
             common = len(np.intersect1d(x, y, assume_unique=True))
             if common and 10_000 * common >= percent * (len(x) + len(y) - common):
                 keep.append(i)
         return {k: [rows[k][i] for i in keep] for k in ("a", "b")}
 
     pairs = cut_lineage(pairs)
-    sets = cut_lineage(shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words))
-    left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+    left = texts_of(texts, pairs.select(F.col("a").alias("id"))).toDF("a", "left")
+    right = texts_of(texts, pairs.select(F.col("b").alias("id"))).toDF("b", "right")
     return map_rows(pairs.join(left, "a").join(right, "b"), compare, "a long, b long")
 
 
