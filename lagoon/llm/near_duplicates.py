@@ -9,8 +9,10 @@ A band value that many classes share is first cut into small chunks. The
 classes of a chunk are compared with each other, and all classes of the value
 with its hub, the class that meets most others in all bands. Most large groups
 of edited copies are so joined through their common original. Where a value
-still holds classes of several groups, all of its classes are compared, in
-blocks of bounded size that any number of tasks can share.
+still holds classes of several groups, those whose own word runs rule out any
+link leave it. They are most of the classes that only share a passage. All the
+others are compared, in blocks of bounded size that any number of tasks can
+share.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from lagoon.llm import sketches
 from lagoon.llm.components import components
-from lagoon.llm.tables import has_bits, join_totals, key_filter, key_slot, map_rows
+from lagoon.llm.tables import FILTER_BITS, has_bits, join_totals, key_filter, key_slot, map_rows, slot_filter
 from lagoon.session import cut_lineage
 
 BLOCK = 256  # classes in one half of a block
@@ -141,16 +143,44 @@ def _links_in_blocks(rows: DataFrame, texts: DataFrame, words: int, similarity:
         return pa.table({"a": ids[joined], "b": ids[least[joined]]})
 
     wanted = texts_of(texts, rows).join(rows.select("id").distinct(), "id").dropDuplicates(["id"])
-    sets = cut_lineage(map_rows(wanted, hashed, "id long, hashes binary"))
-    sized = rows.join(sets.select("id", F.length("hashes").alias("bytes")), "id")
+    sets = linkable(cut_lineage(map_rows(wanted, hashed, "id long, hashes binary")), similarity)
+    sized = cut_lineage(rows.join(sets.select("id", F.length("hashes").alias("bytes")), "id"))
     parts = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("bytes") / BLOCK_BYTES)).alias("parts")
-    dealt = join_totals(rows, sized.groupBy("value").agg(parts), "value").withColumn("part", F.expr("pmod(xxhash64(value, id), parts)"))
+    mixed = sized.groupBy("value").agg(parts, F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    dealt = join_totals(sized, mixed.select("value", "parts"), "value").withColumn("part", F.expr("pmod(xxhash64(value, id), parts)"))
     others = F.expr("filter(sequence(0, parts - 1), i -> i != part or parts = 1)")
     dealt = dealt.select("id", "root", "value", "part", F.explode(others).alias("other"))
     blocks = dealt.select("id", "root", "value", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"))
     return blocks.join(sets, "id").groupBy("value", "i", "j").applyInArrow(compare, "a long, b long").distinct()
 
 
+def linkable(sets: DataFrame, similarity: float) -> DataFrame:
+    """The sets (``id``, ``hashes``) that can have a link to another one.
+
+    A linked set has at least the part ``similarity`` of its members in common
+    with one other set. A set with fewer members that occur elsewhere is left
+    out, without being compared with any.
+    """
+    percent, shift = round(similarity * 10_000), np.uint64(65 - FILTER_BITS.bit_length())
+
+    def slots(hashes: bytes) -> np.ndarray:
+        return (np.frombuffer(hashes, np.uint64) >> shift).astype(np.int64)
+
+    def count(rows: dict[str, list]) -> dict[str, list]:
+        slot, n = np.unique(np.concatenate([slots(x) for x in rows["hashes"]] or [np.zeros(0, np.int64)]), return_counts=True)
+        return {"slot": slot, "n": n}
+
+    counted = map_rows(sets.select("hashes"), count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    repeated = sets.sparkSession.sparkContext.broadcast(slot_filter(counted.where("n > 1"), F.col("slot")))
+
+    def pick(rows: dict[str, list]) -> dict[str, list]:
+        bits = [has_bits(repeated.value, slots(x)) for x in rows["hashes"]]
+        own = [i for i, b in enumerate(bits) if 10_000 * int(b.sum()) >= percent * len(b)]
+        return {name: [rows[name][i] for i in own] for name in ("id", "hashes")}
+
+    return map_rows(sets, pick, "id long, hashes binary")
+
+
 def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     """The texts (``id``, ``text``) of the documents in ``ids``, and those of a few others.
 

@@ -52,7 +52,12 @@ def key_filter(rows: DataFrame, key: str) -> np.ndarray:
     The filter has a fixed size. Rows that pass it still need an exact join,
     but the others need not be shuffled for that.
     """
-    bit = key_slot(key) + 1  # Spark's bitmaps count from 1
+    return slot_filter(rows, key_slot(key))
+
+
+def slot_filter(rows: DataFrame, slot: Column) -> np.ndarray:
+    """The filter with the bits of a column of numbers below ``FILTER_BITS`` set."""
+    bit = slot + 1  # Spark's bitmaps count from 1
     buckets = rows.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
     for bucket, bits in buckets.collect():  # at most one row of 4 KB per 32,768 bits

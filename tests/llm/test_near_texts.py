@@ -7,7 +7,7 @@ import corpus_pipeline
 from lagoon.llm import fingerprints, sketches
 from lagoon.llm.components import components
 from lagoon.llm.line_dedup import drop_repeated_lines, line_keys
-from lagoon.llm.near_duplicates import near_duplicate_groups
+from lagoon.llm.near_duplicates import linkable, near_duplicate_groups
 
 
 def test_near_duplicates_match_all_pairs(spark, docs):
@@ -47,6 +47,17 @@ def test_large_groups_near_the_threshold_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in groups.collect()} == dict(enumerate(expected))
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark):
+    # made-up texts: a passage that fills 60 % of 400 different texts, and two texts that are alike
+    passage = " ".join(f"p{i}" for i in range(120))
+    texts = [(i, passage + " " + " ".join(f"own{i}-{j}" for j in range(80))) for i in range(400)]
+    texts.append((1000, texts[7][1] + " end"))
+    rows = [(i, sketches.shingle_hashes(text, 3).tobytes()) for i, text in texts]
+    sets = spark.createDataFrame(rows, "id long, hashes binary")
+    assert {r.id for r in linkable(sets, 0.85).collect()} == {7, 1000}
+    assert linkable(sets.limit(0), 0.85).count() == 0
+
+
 def test_register_estimate_is_close_to_the_similarity():
     factors = sketches.multipliers(400)
     a, b = np.arange(1000, dtype=np.uint64), np.arange(200, 1200, dtype=np.uint64)
