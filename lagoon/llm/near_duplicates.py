@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 
 from lagoon.llm import sketches
 from lagoon.llm.components import components
-from lagoon.llm.tables import FILTER_BITS, has_bits, join_totals, key_filter, key_slot, map_rows, slot_filter
+from lagoon.llm.tables import filter_bits, has_bits, join_totals, key_filter, key_slot, map_rows, slot_filter
 from lagoon.session import cut_lineage
 
-BLOCK = 256  # classes in one half of a block
+BLOCK = 1024  # classes in one half of a block
 BLOCK_BYTES = 1 << 24  # of their sets
 PAIRS = """explode(flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x as a, y as b)))))"""
 
@@ -161,7 +161,10 @@ def linkable(sets: DataFrame, similarity: float) -> DataFrame:
     with one other set. A set with fewer members that occur elsewhere is left
     out, without being compared with any.
     """
-    percent, shift = round(similarity * 10_000), np.uint64(65 - FILTER_BITS.bit_length())
+    percent = round(similarity * 10_000)
+    members = (sets.agg(F.sum(F.length("hashes"))).first()[0] or 0) // 8
+    bits = filter_bits(members // 2)  # as many can occur twice
+    shift = np.uint64(65 - bits.bit_length())
 
     def slots(hashes: bytes) -> np.ndarray:
         return (np.frombuffer(hashes, np.uint64) >> shift).astype(np.int64)
@@ -171,7 +174,7 @@ def linkable(sets: DataFrame, similarity: float) -> DataFrame:
         return {"slot": slot, "n": n}
 
     counted = map_rows(sets.select("hashes"), count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    repeated = sets.sparkSession.sparkContext.broadcast(slot_filter(counted.where("n > 1"), F.col("slot")))
+    repeated = sets.sparkSession.sparkContext.broadcast(slot_filter(counted.where("n > 1"), F.col("slot"), bits))
 
     def pick(rows: dict[str, list]) -> dict[str, list]:
         bits = [has_bits(repeated.value, slots(x)) for x in rows["hashes"]]
@@ -187,13 +190,14 @@ def texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
     Only these are shuffled later. They stay texts until they are compared,
     since hashes take more room than words.
     """
-    wanted = texts.sparkSession.sparkContext.broadcast(key_filter(ids, "id"))
+    table = key_filter(ids, "id")
+    wanted = texts.sparkSession.sparkContext.broadcast(table)
 
     def pick(rows: dict[str, list]) -> dict[str, list]:
         own = np.flatnonzero(has_bits(wanted.value, np.array(rows["slot"], np.int64)))
         return {name: [rows[name][i] for i in own] for name in ("id", "text")}
 
-    rows = texts.where("doc_id is not null").select(F.col("doc_id").alias("id"), key_slot("doc_id").alias("slot"), "text")
+    rows = texts.where("doc_id is not null").select(F.col("doc_id").alias("id"), key_slot("doc_id", 8 * len(table)).alias("slot"), "text")
     return map_rows(rows, pick, "id long, text string")
 
 

@@ -38,30 +38,37 @@ def map_rows(df: DataFrame, function: Callable[[dict[str, list]], dict[str, list
     return df.mapInArrow(run, schema)
 
 
-FILTER_BITS = 1 << 26
+MOST_BITS = 1 << 30
 
 
-def key_slot(key: str) -> Column:
-    """The bit of a key in the filter of :func:`key_filter`."""
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)).cast("long")
+def filter_bits(keys: int) -> int:
+    """Size of a filter for so many keys: a power of two with 16 to 32 bits a key, and 128 MB at most."""
+    return min(MOST_BITS, 1 << max(16, (16 * keys).bit_length()))
+
+
+def key_slot(key: str, bits: int) -> Column:
+    """The bit of a key in a filter of ``bits`` bits."""
+    return F.pmod(F.xxhash64(key), F.lit(bits)).cast("long")
 
 
 def key_filter(rows: DataFrame, key: str) -> np.ndarray:
     """Bits of the keys in a column: no key of ``rows`` lacks its bit, and few others have theirs.
 
-    The filter has a fixed size. Rows that pass it still need an exact join,
-    but the others need not be shuffled for that.
+    The filter grows with the number of rows up to a fixed bound. Rows that
+    pass it still need an exact join, but the others need not be shuffled for
+    that. ``rows`` are read twice.
     """
-    return slot_filter(rows, key_slot(key))
+    bits = filter_bits(rows.count())
+    return slot_filter(rows, key_slot(key, bits), bits)
 
 
-def slot_filter(rows: DataFrame, slot: Column) -> np.ndarray:
-    """The filter with the bits of a column of numbers below ``FILTER_BITS`` set."""
+def slot_filter(rows: DataFrame, slot: Column, bits: int) -> np.ndarray:
+    """The filter with the bits of a column of numbers below ``bits`` set."""
     bit = slot + 1  # Spark's bitmaps count from 1
     buckets = rows.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
-    for bucket, bits in buckets.collect():  # at most one row of 4 KB per 32,768 bits
-        table[bucket - 1] = np.frombuffer(bits, np.uint8)
+    table = np.zeros((bits // 32768, 4096), np.uint8)
+    for bucket, part in buckets.collect():  # at most one row of 4 KB per 32,768 bits
+        table[bucket - 1] = np.frombuffer(part, np.uint8)
     return table.ravel()
 
 
