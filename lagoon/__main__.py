@@ -41,18 +41,19 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.command == "stream":
         from lagoon.streaming.snapshot_stream import start_snapshot_upserts
-        from lagoon.streaming.trust_files import run_until_caught_up, start_trusting
+        from lagoon.streaming.trust_files import few_listing_tasks, run_until_caught_up, start_trusting
 
         spark = SparkSession.builder.appName("lagoon-film-stream").getOrCreate()
         root = args.lake_root.rstrip("/")
-        queries = start_trusting(
-            spark, args.raw_root, f"{root}/trusted/films_api", f"{root}/trusted/films_api_rejected",
-            f"{root}/_streams", available_now=args.once,
-        )
-        queries.append(
-            start_snapshot_upserts(spark, args.raw_root, f"{root}/snapshot", f"{root}/_streams/snapshot", available_now=args.once)
-        )
-        run_until_caught_up(queries)
+        with few_listing_tasks(spark):
+            queries = start_trusting(
+                spark, args.raw_root, f"{root}/trusted/films_api", f"{root}/trusted/films_api_rejected",
+                f"{root}/_streams", available_now=args.once,
+            )
+            queries.append(
+                start_snapshot_upserts(spark, args.raw_root, f"{root}/snapshot", f"{root}/_streams/snapshot", available_now=args.once)
+            )
+            run_until_caught_up(queries)
         return
 
     if args.command == "lake":

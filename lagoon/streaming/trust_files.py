@@ -18,6 +18,9 @@ committed files.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,14 +30,31 @@ from lagoon.sources.readers import relative_path
 
 
 def landed_file_stream(spark: SparkSession, raw_root: str, pattern: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of (file_path relative to ``raw_root``, body) for files matching ``pattern``."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", "36500d")
+    """Stream of (file_path relative to ``raw_root``, body) for files matching ``pattern``.
+
+    Spark lists the folders that match and filters their files by name; with
+    every file as a path of its own, each listing would run one task per file.
+    """
+    folders, _, names = pattern.rpartition("/")
+    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", "36500d").option("pathGlobFilter", names)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{raw_root.rstrip('/')}/{pattern}")
+    files = reader.load(f"{raw_root.rstrip('/')}/{folders}")
     return files.select(relative_path(F.col("_metadata.file_path"), raw_root.rstrip("/") + "/").alias("file_path"), F.col("value").alias("body"))
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Streams that run in here look up the files of a batch in a few tasks per core, not in one task per file."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key)
+    spark.conf.set(key, min(int(before), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_trusting(
     spark: SparkSession,
     raw_root: str,
@@ -49,7 +69,9 @@ def start_trusting(
 
     With ``available_now`` each query processes every file present at start
     in one or more batches and then stops; without it the queries keep
-    running and pick up new files every few seconds.
+    running and pick up new files every few seconds. Each batch has a fixed
+    cost, so ``max_files_per_trigger`` should grow with the number of files
+    that wait.
     """
     files = landed_file_stream(spark, raw_root, pattern, max_files_per_trigger)
 

@@ -6,6 +6,7 @@ from lagoon.plans import drills
 from lagoon.plans.film import zones
 from lagoon.sources import readers, writers
 from lagoon.streaming.snapshot_stream import current_snapshot, start_snapshot_upserts
+from lagoon.streaming.trust_files import landed_file_stream
 
 
 def test_json_arrays_over_several_lines_and_broken_files(spark, scratch_dir):
@@ -62,3 +63,16 @@ def test_orders_without_quantities_stay(spark):
     lines = spark.createDataFrame([(1, 1, 5.0), (1, 2, None), (2, 1, None)], "l_orderkey long, l_linenumber int, l_quantity double")
     rows = {r.l_orderkey: r for r in drills.order_quantity_arrays(lines).collect()}
     assert rows[1].quantities == [5] and rows[2].quantities == [] and rows[2].best3_mean is None
+
+
+def test_a_stream_lists_folders_instead_of_single_files(spark, scratch_dir):
+    day = os.path.join(scratch_dir, "raw/api/json/movies/2025/01/06")
+    os.makedirs(day)
+    for n in range(40):
+        with open(f"{day}/{n}.json", "w") as file:
+            file.write("[]")
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    landed_file_stream(spark, scratch_dir, zones.LANDED_MOVIES)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("listing")
