@@ -13,7 +13,7 @@ ARTIST = ["name", "birth_year"]
 
 
 def _credit_lines(credits: DataFrame, dump: str) -> DataFrame:
-    """The distinct credit lines of one dump, reduced to what a profile needs."""
+    """The credit lines of one dump, reduced to what a profile needs."""
     fields = ["id", "tituloPincipal", "anoLancamento", "notaMedia", "nomeArtista", "anoNascimento", "titulosMaisConhecidos"]
     lines = sentinel_to_null(credits.select(*fields))
     return lines.select(
@@ -25,7 +25,7 @@ def _credit_lines(credits: DataFrame, dump: str) -> DataFrame:
         F.col("nomeArtista").alias("name"),
         F.col("anoNascimento").try_cast("int").alias("birth_year"),
         F.col("titulosMaisConhecidos").alias("best_known"),
-    ).distinct()
+    )
 
 
 def artist_filmographies(films: DataFrame, series: DataFrame) -> DataFrame:
@@ -36,18 +36,24 @@ def artist_filmographies(films: DataFrame, series: DataFrame) -> DataFrame:
     are looked up among the films, then among the series.
     """
     lines = _credit_lines(films, "film").union(_credit_lines(series, "series"))
+    in_dump = lambda dump, c: F.when(F.col("dump") == dump, F.col(c))
+    best_title = lambda dump: F.max_by(in_dump(dump, "title"), in_dump(dump, "title"))
     versions = lines.select("dump", "id", "title", "year", "rating").distinct()
-    titles = versions.groupBy("dump", "id").agg(
-        F.max_by("title", "title").alias("title"), F.max("year").alias("year"), F.max("rating").alias("rating")
+    titles = versions.groupBy("id").agg(
+        F.coalesce(best_title("film"), best_title("series")).alias("title"),
+        *[F.max(in_dump(dump, c)).alias(f"{dump}_{c}") for dump in ("film", "series") for c in ("year", "rating")],
     )
+    # an artist's own titles and best-known ones (those without a dump) are looked up together, so each name is shuffled once per id
+    known_ids = F.transform(split_list(F.coalesce("best_known", F.lit(""))), lambda i: F.struct(F.lit(None).cast("string").alias("dump"), i.alias("id")))
     named = lines.filter(F.col("name").isNotNull())
-    credited = named.select(*ARTIST, "dump", "id").distinct().join(titles.drop("title"), ["dump", "id"])
-    # 'film' sorts before 'series', so a film's title wins
-    by_id = titles.filter(F.col("title").isNotNull()).groupBy("id").agg(F.min_by("title", "dump").alias("known"))
-    best_known = named.select(*ARTIST, "best_known").distinct()
-    best_known = best_known.select(*ARTIST, F.explode(split_list("best_known")).alias("id")).distinct().join(by_id, "id")
-    # one aggregate over both kinds of rows, since a join would lose artists without a birth year
-    rows = credited.unionByName(best_known.select(*ARTIST, "known"), allowMissingColumns=True)
+    wanted = named.select(*ARTIST, F.inline(F.concat(F.array(F.struct("dump", "id")), known_ids))).distinct()
+    found = wanted.join(titles, "id").filter(F.col("dump").isNotNull() | F.col("title").isNotNull())
+    rows = found.select(
+        *ARTIST,
+        "dump",
+        *[F.coalesce(in_dump("film", f"film_{c}"), in_dump("series", f"series_{c}")).alias(c) for c in ("year", "rating")],
+        F.when(F.col("dump").isNull(), F.col("title")).alias("known"),
+    )
     return rows.groupBy(*ARTIST).agg(
         F.count_if(F.col("dump") == "film").alias("films"),
         F.count_if(F.col("dump") == "series").alias("series"),
