@@ -76,3 +76,20 @@ def test_a_stream_lists_folders_instead_of_single_files(spark, scratch_dir):
     landed_file_stream(spark, scratch_dir, zones.LANDED_MOVIES)
     context.setLocalProperty("spark.jobGroup.id", None)
     assert not context.statusTracker().getJobIdsForGroup("listing")
+
+
+def test_listing_empty_files_starts_no_process_per_file(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/a/_hidden")
+    for name in ["a/_hidden/x.json", "a/.y.json", "a/empty.json", "a/empty.csv"]:
+        open(f"{scratch_dir}/{name}", "w").close()
+    for n in range(400):
+        with open(f"{scratch_dir}/a/{n}.json", "w") as file:
+            file.write("[]")
+
+    def started() -> int:
+        with open("/proc/stat") as file:
+            return next(int(line.split()[1]) for line in file if line.startswith("processes"))
+
+    before = started()
+    assert readers.empty_files(spark, scratch_dir, "*.json") == ["a/empty.json"]
+    assert started() - before < 400
